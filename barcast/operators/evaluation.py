@@ -43,7 +43,7 @@ def point_forecasts(forecasts: DataFrame, models: list[str] | None = None,
         df = df.where(~F.col("model").isin(list(exclude)))
     if not keep_empty:
         df = df.where(F.col("y_pred").isNotNull())
-    distinct = df.groupBy("symbol", "model", "origin", "h", "y_pred").agg()
+    distinct = df.distinct()
     return distinct.groupBy("symbol", "model", "origin", "h").agg(F.avg("y_pred").alias("y_pred"))
 
 

@@ -118,7 +118,8 @@ def walk_forward_folds(counts: DataFrame, n_splits: int = 3, test_ratio: float =
     df = df.withColumn("test_end", F.least(F.col("train_end") + F.col("_m"), n).cast("bigint"))
     empty = F.col("test_end") <= F.col("train_end")
     first_empty = F.min(F.when(empty, F.col("fold"))).over(Window.partitionBy("symbol"))
-    df = df.where(first_empty.isNull() | (F.col("fold") < first_empty))
+    df = df.withColumn("_first_empty", first_empty)
+    df = df.where(F.col("_first_empty").isNull() | (F.col("fold") < F.col("_first_empty")))
     return df.select("symbol", F.col("fold").cast("int").alias("fold"), "train_end",
                      F.col("train_end").alias("test_start"), "test_end", n.alias("n"))
 
