@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET_COL = "_bucket"
 
@@ -48,6 +49,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     order because the remaining columns break ties.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
+    if not order and not rest:
+        return df.select(*keys).distinct().select(*df.columns)
     reduced = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_r"))
     return reduced.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + rest]) \
                   .select(*df.columns)
@@ -57,13 +60,17 @@ class KeyedStore:
     """Current-state table keyed by ``keys``; the row with the greatest ``order`` wins."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str],
-                 bucket_by: str | None = None, num_buckets: int = 16):
+                 bucket_by: str | None = None, num_buckets: int = 16,
+                 partition_by_value: bool = False):
+        """``partition_by_value=True`` partitions by the ``bucket_by`` value itself."""
         self.spark = spark
+        self.partition_by_value = partition_by_value
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.bucket_by = bucket_by or self.keys[0]
         self.num_buckets = num_buckets
+        self.part_col = self.bucket_by if partition_by_value else BUCKET_COL
 
     @property
     def data_path(self) -> str:
@@ -74,41 +81,61 @@ class KeyedStore:
             self.spark, self.data_path)
 
     def read(self, schema=None) -> DataFrame | None:
+        """The stored rows (without the hash bucket); ``schema`` pins partition value types."""
         if not self.exists():
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.data_path).drop(BUCKET_COL)
+        df = reader.parquet(self.data_path)
+        return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
 
     def _bucket(self) -> F.Column:
+        if self.partition_by_value:
+            return F.col(self.bucket_by)
         return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.num_buckets)).cast("int")
 
-    def merge(self, batch: DataFrame, merge_id: str) -> None:
+    def merge(self, batch: DataFrame, merge_id: str, combine=None) -> None:
+        """Merge ``batch`` into the stored rows of the partitions it touches.
+
+        ``combine(stored, incoming)`` replaces the default rule (greatest
+        ``order`` per key); ``stored`` is None when the table is empty and
+        the result must have the columns of ``batch``.
+        """
         columns = batch.columns
+        part = self.part_col
+        hashed = part == BUCKET_COL
+        fields = list(batch.schema.fields)
+        if hashed:
+            fields.append(T.StructField(BUCKET_COL, T.IntegerType()))
+        stored_schema = T.StructType(fields)
+        extra = [BUCKET_COL] if hashed else []
         staged_path = f"{self.path}/_staging/{merge_id}"
         created = False
         if not path_exists(self.spark, f"{staged_path}/_SUCCESS"):
-            # bounded by num_buckets: the set of buckets this batch touches
-            touched = [r[0] for r in batch.select(self._bucket().alias(BUCKET_COL))
-                       .distinct().collect()]
-            if not touched:
+            if batch.isEmpty():
                 return
-            incoming = latest_per_key(batch, self.keys, self.order).withColumn(
-                BUCKET_COL, self._bucket())
-            merged = incoming
-            current = self.read(schema=None)
-            if current is not None:
-                stored = self.spark.read.parquet(self.data_path).where(
-                    F.col(BUCKET_COL).isin(touched)).select(*columns, BUCKET_COL)
-                merged = latest_per_key(stored.unionByName(incoming), self.keys + [BUCKET_COL],
-                                        self.order)
-            merged.select(*columns, BUCKET_COL).write.mode("overwrite") \
-                .partitionBy(BUCKET_COL).parquet(staged_path)
+            # partitions this batch touches; the semi-join lets dynamic partition
+            # pruning skip every other partition of the stored table
+            touched = batch.select(self._bucket().alias(part)).distinct()
+            stored = None
+            if self.exists():
+                stored = self.spark.read.schema(stored_schema).parquet(self.data_path) \
+                    .join(touched, part, "left_semi").select(*columns)
+            if combine is not None:
+                merged = combine(stored, batch).select(*columns)
+            elif stored is None:
+                merged = latest_per_key(batch, self.keys, self.order)
+            else:
+                merged = latest_per_key(stored.unionByName(batch), self.keys, self.order)
+            if hashed:
+                merged = merged.withColumn(BUCKET_COL, self._bucket())
+            merged.select(*columns, *extra).write.mode("overwrite") \
+                .partitionBy(part).parquet(staged_path)
             created = True
-        staged = self.spark.read.parquet(staged_path)
-        (staged.select(*columns, BUCKET_COL).write.mode("overwrite")
+        staged = self.spark.read.schema(stored_schema).parquet(staged_path)
+        (staged.select(*columns, *extra).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COL).parquet(self.data_path))
+         .partitionBy(part).parquet(self.data_path))
         if created:
             remove_own_path(self.spark, staged_path)
