@@ -54,14 +54,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+STORE_NAMESPACE_CONF = "spark.barcast.storeNamespace"
+
+
 def store_root(spark: SparkSession, source: str) -> str:
     """Folder for the stored outputs derived from one source dataset.
 
     Outputs of different inputs never mix: the folder is keyed by a digest of
-    the source location.
+    the source location, under an optional namespace
+    (``spark.barcast.storeNamespace``) that separates environments or runs.
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/barcast/{digest}"
+    namespace = spark.conf.get(STORE_NAMESPACE_CONF, "") or "default"
+    return f"{checkpoint_root(spark)}/barcast/{namespace}/{digest}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
