@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.operators import baselines as BL
@@ -14,7 +14,6 @@ from barcast.operators import scaling as SC
 from barcast.operators import splits as SP
 from barcast.operators import windows as W
 from barcast.operators.bars import current_bars
-from barcast.operators.bars import order_series as number_series
 from barcast.operators.fill import fill_both
 from barcast.plans.common import clean, out_dir
 from barcast.session import table_path
@@ -129,23 +128,35 @@ PREPARE_PARAMS = {"target": "close", "lookback": LOOKBACK, "horizon": 1, "test_s
 
 
 def filled_close_series(current_bars: DataFrame) -> DataFrame:
-    """Close filled forward then backward, numbered per symbol (i, n)."""
+    """Close filled forward then backward, numbered per symbol (i, n).
+
+    Both window passes share one shuffle and one sort by (symbol, date).
+    """
     filled = fill_both(current_bars, cols=("close",))
-    return number_series(filled).join(filled, ["symbol", "date"]).select(
-        "symbol", "date", "close", "i", "n")
+    w = Window.partitionBy("symbol").orderBy("date")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return filled.select("symbol", "date", "close",
+                         (F.row_number().over(w) - 1).cast("bigint").alias("i"),
+                         F.count(F.lit(1)).over(whole).cast("bigint").alias("n"))
 
 
 def prepare_samples(series: DataFrame, lookback: int = LOOKBACK, test_size: float = 0.2):
-    """Split samples, scaler (lo, hi of every value inside a train window) and counts."""
-    samples = W.lookback_windows(series, lookback=lookback, horizon=1)
-    split = SP.split_chrono(samples, test_size=test_size)
-    cuts = split.groupBy("symbol").agg(
-        F.count_if(F.col("split") == "train").cast("bigint").alias("cut"),
-        F.count(F.lit(1)).cast("bigint").alias("samples"))
+    """Split samples, scaler (lo, hi of every value inside a train window) and counts.
+
+    Sample counts and cuts follow from each series' length (n - L samples
+    for one-step windows), so the windows themselves are built once, for
+    the sample table only.
+    """
+    per_symbol = series.groupBy("symbol").agg(F.max("n").alias("_n"))
+    ns = F.col("_n") - lookback
+    cuts = per_symbol.where(ns >= 2).select(
+        "symbol", W.chrono_cut(ns, test_size).alias("cut"), ns.cast("bigint").alias("samples"))
     within = series.join(cuts, "symbol").where(F.col("i") <= F.col("cut") + lookback - 2)
     scaler = within.groupBy("symbol").agg(F.min("close").alias("lo"), F.max("close").alias("hi"))
-    scaled = split.join(scaler, "symbol").select(
-        "symbol", "sample", "origin", "split",
+    samples = W.lookback_windows(series, lookback=lookback, horizon=1)
+    scaled = samples.join(cuts.join(scaler, "symbol"), "symbol").select(
+        "symbol", "sample", "origin",
+        F.when(F.col("sample") < F.col("cut"), "train").otherwise("test").alias("split"),
         F.transform("x", lambda v: SC.minmax_value(v, F.col("lo"), F.col("hi"))).alias("x"), "y")
     return scaled, scaler, cuts
 

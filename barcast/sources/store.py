@@ -17,6 +17,7 @@ the staged copy, so no bucket is lost.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,7 +114,11 @@ class KeyedStore:
         staged_path = f"{self.path}/_staging/{merge_id}"
         created = False
         if not path_exists(self.spark, f"{staged_path}/_SUCCESS"):
+            # the batch feeds the emptiness check, the touched partitions and
+            # the merge: keep it (memory, then disk) instead of recomputing it
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
             if batch.isEmpty():
+                batch.unpersist()
                 return
             # partitions this batch touches; the semi-join lets dynamic partition
             # pruning skip every other partition of the stored table
@@ -132,6 +137,7 @@ class KeyedStore:
                 merged = merged.withColumn(BUCKET_COL, self._bucket())
             merged.select(*columns, *extra).write.mode("overwrite") \
                 .partitionBy(part).parquet(staged_path)
+            batch.unpersist()
             created = True
         staged = self.spark.read.schema(stored_schema).parquet(staged_path)
         (staged.select(*columns, *extra).write.mode("overwrite")

@@ -164,3 +164,52 @@ def test_direction_classifier_separable_signal(spark, scratch):
     preds = train_direction_classifier(feats, f"{scratch}/dir")
     acc = preds.select(F.avg((F.col("pred") == F.col("label")).cast("double"))).collect()[0][0]
     assert preds.count() == 80 and acc > 0.95
+
+
+def test_series_windows_match_delta_windows(spark):
+    from barcast.operators import features as FT
+    from barcast.operators.windows import DELTA_FEATURES, delta_windows
+    from helpers import clean_of
+    closes = [10.0 + (k % 7) * 1.5 + k * 0.1 for k in range(40)]
+    clean = clean_of(spark, {"A": closes})
+    expected = delta_windows(clean, lookback=6, horizon=3).orderBy("sample").collect()
+    feats = FT.with_price_features(clean).orderBy("i").toPandas()
+    X, Y, anchor = MJ.window_arrays(feats[list(DELTA_FEATURES)].to_numpy(), feats["close"].to_numpy(), 6, 3)
+    assert len(X) == len(expected)
+    for r, x, y, a in zip(expected, X, Y, anchor):
+        assert np.allclose(np.array(r.x).ravel(), x) and np.allclose(r.y_delta, y) and r.last_value == a
+
+
+def test_series_fit_predict_plans(spark):
+    from barcast.operators import features as FT
+    from helpers import clean_of
+    clean = clean_of(spark, {"A": [float(k % 5) + k + 1 for k in range(60)], "B": [1.0] * 3})
+    plans = spark.createDataFrame([("A", 1, 0, 20, 20, 30), ("A", 2, 0, 30, 30, 40), ("B", 1, 0, 1, 1, 2)],
+                                  "symbol string, fold int, fit_start long, fit_end long, "
+                                  "pred_start long, pred_end long")
+    out = MJ.series_fit_predict(FT.with_price_features(clean), plans, ["close", "ret1", "sma5", "sma10"],
+                                4, 2, [("a", "{}"), ("b", '{"dropout": 0.5}')]).collect()
+    by = {}
+    for r in out:
+        by.setdefault((r.fold, r.config_id), set()).add(r.sample)
+    assert sorted(by) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
+    assert sorted(by[(2, "b")]) == list(range(30, 40))
+    assert all(r.n_train in (20, 30) and r.ok for r in out)
+    zero = clean_of(spark, {"A": [0.0] + [float(k) for k in range(1, 60)]})
+    skipped = MJ.series_fit_predict(FT.with_price_features(zero), plans, ["close", "ret1", "sma5", "sma10"],
+                                    4, 2, [("a", "{}")]).collect()
+    assert skipped and all(r.ok for r in skipped)
+
+
+def test_update_from_series_equals_samples_path(spark, scratch):
+    from barcast.plans.updates import labelled_samples, update_models_from_series
+    from helpers import clean_of
+    series = clean_of(spark, {"A": [10.0 + (k % 9) + k * 0.3 for k in range(90)]}).select("symbol", "date", "close", "i", "n")
+    scaler = spark.createDataFrame([("A", 10.0, 40.0)], "symbol string, lo double, hi double")
+    cuts = spark.createDataFrame([("A", 12)], "symbol string, cut long")
+    a = update_models(spark, labelled_samples(series, scaler, lookback=5), cuts, f"{scratch}/a").collect()
+    b = update_models_from_series(spark, series, scaler, cuts, f"{scratch}/b", lookback=5).collect()
+    assert [tuple(r) for r in a] == [tuple(r) for r in b]
+    wa = spark.read.parquet(f"{scratch}/a/data").orderBy("version").collect()
+    wb = spark.read.parquet(f"{scratch}/b/data").orderBy("version").collect()
+    assert all(np.allclose(x.weights, y.weights) for x, y in zip(wa, wb))
