@@ -31,17 +31,19 @@ def current_bars(bars: DataFrame) -> DataFrame:
     """One row per (symbol, date): the row with the greatest ``loaded_at``.
 
     Exact repeats collapse; NaN prices become NULL; everything else is kept as
-    landed. A hash aggregate (partial on the map side), not a sort: the result
-    does not depend on row order or partitioning.
+    landed. The input is hash-partitioned by symbol once: that shuffle also
+    satisfies every per-symbol window of the clean series built on top, and
+    the sort by (symbol, date, loaded_at) serves their date order, so
+    selecting current rows costs no extra shuffle or sort. Remaining columns
+    break ties, so the result does not depend on row order or partitioning.
     """
     values = ["open", "high", "low", "close", "adj_close"]
     cleaned = bars.select(
-        "symbol", "date", "loaded_at",
-        *[nan_to_null(c).alias(c) for c in values], "volume")
-    latest = cleaned.groupBy("symbol", "date").agg(
-        F.max(F.struct("loaded_at", *values, "volume")).alias("r"))
-    return latest.select("symbol", "date", *[F.col(f"r.{c}").alias(c) for c in values],
-                         F.col("r.volume").alias("volume"), F.col("r.loaded_at").alias("loaded_at"))
+        "symbol", "date", *[nan_to_null(c).alias(c) for c in values], "volume", "loaded_at")
+    latest_first = Window.partitionBy("symbol", "date").orderBy(
+        F.col("loaded_at").desc(), *[F.col(c).desc_nulls_last() for c in values + ["volume"]])
+    ranked = cleaned.repartition("symbol").withColumn("_r", F.row_number().over(latest_first))
+    return ranked.where(F.col("_r") == 1).select(*BAR_COLUMNS)
 
 
 def clean_series(current: DataFrame) -> DataFrame:
