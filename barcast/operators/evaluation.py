@@ -33,8 +33,10 @@ def point_forecasts(forecasts: DataFrame, models: list[str] | None = None,
                     exclude: list[str] | None = None, keep_empty: bool = False) -> DataFrame:
     """One forecast per (symbol, model, origin, h): mean of its distinct non-NULL values.
 
-    Exact repeats and sampled draws collapse here. Two aggregates, both
-    partial on the map side: distinct values, then their mean.
+    Exact repeats and sampled draws collapse here. The rows are shuffled once
+    by the point key, which serves both the de-duplication of values and
+    their mean (repeats are rare, so de-duplicating before the shuffle would
+    save little and cost a second shuffle).
     """
     df = forecasts.select("symbol", "model", "origin", "h", nan_to_null("y_pred").alias("y_pred"))
     if models is not None:
@@ -43,7 +45,7 @@ def point_forecasts(forecasts: DataFrame, models: list[str] | None = None,
         df = df.where(~F.col("model").isin(list(exclude)))
     if not keep_empty:
         df = df.where(F.col("y_pred").isNotNull())
-    distinct = df.distinct()
+    distinct = df.repartition("symbol", "model", "origin", "h").distinct()
     return distinct.groupBy("symbol", "model", "origin", "h").agg(F.avg("y_pred").alias("y_pred"))
 
 
@@ -120,7 +122,9 @@ def distinct_draws(forecasts: DataFrame, model: str = SAMPLED_MODEL) -> DataFram
     """Draw rows of the sampled model, exact repeats once, NULL values dropped."""
     rows = forecasts.where(F.col("model") == model).select(
         "run_id", "symbol", "model", "draw", "origin", "h", nan_to_null("y_pred").alias("y_pred"))
-    return rows.where(F.col("y_pred").isNotNull()).dropDuplicates()
+    kept = rows.where(F.col("y_pred").isNotNull())
+    # one shuffle by the interval key serves the de-duplication and the percentiles
+    return kept.repartition("symbol", "origin", "h").dropDuplicates()
 
 
 def prediction_intervals(draws: DataFrame, q_low: float = 5.0, q_high: float = 95.0,

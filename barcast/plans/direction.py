@@ -53,10 +53,15 @@ def train_direction_classifier(features: DataFrame, dest: str, test_size: float
     Writes ``model`` (MLlib pipeline), ``scaler``, ``predictions`` and
     ``confusion_matrix`` under ``dest``.
     """
-    split = SP.split_ratio(_numbered(features), test_size=test_size)
+    spark = features.sparkSession
+    # the feature table feeds the scaler, every training iteration and the
+    # evaluation: write it once and read it back instead of recomputing it
+    SP.split_ratio(_numbered(features), test_size=test_size).write.mode("overwrite") \
+        .parquet(f"{dest}/features")
+    split = spark.read.parquet(f"{dest}/features")
     scaler = SC.fit_minmax(split.where(F.col("split") == "train"), FEATURES)
     scaler.write.mode("overwrite").parquet(f"{dest}/scaler")
-    scaler = features.sparkSession.read.parquet(f"{dest}/scaler")
+    scaler = spark.read.parquet(f"{dest}/scaler")
     scaled = _scale(split, scaler)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -69,7 +74,7 @@ def train_direction_classifier(features: DataFrame, dest: str, test_size: float
                         vector_to_array("probability")[1].alias("prob_up"))
     preds = preds.withColumn("pred", (F.col("prob_up") >= 0.5).cast("int"))
     preds.write.mode("overwrite").parquet(f"{dest}/predictions")
-    preds = features.sparkSession.read.parquet(f"{dest}/predictions")
+    preds = spark.read.parquet(f"{dest}/predictions")
     EV.confusion_matrix(preds.withColumn("model", F.lit("direction")), keys=("model",)) \
         .write.mode("overwrite").parquet(f"{dest}/confusion_matrix")
     return preds
