@@ -213,3 +213,25 @@ def test_update_from_series_equals_samples_path(spark, scratch):
     wa = spark.read.parquet(f"{scratch}/a/data").orderBy("version").collect()
     wb = spark.read.parquet(f"{scratch}/b/data").orderBy("version").collect()
     assert all(np.allclose(x.weights, y.weights) for x, y in zip(wa, wb))
+
+
+def test_read_csv_downloads_matches_landed_lines(spark, scratch):
+    from barcast.sources.files import read_csv_downloads, write_csv
+    folder = f"{scratch}/downloads"
+    os.makedirs(folder)
+    # made-up download files for the test: close first, a ticker line, a quoted cell
+    with open(f"{folder}/abc_20240101_20240105.csv", "w") as fh:
+        fh.write("Date,Close,High,Low,Open,Volume\n,ABC,ABC,ABC,ABC,ABC\n"
+                 '2024-01-02,"$1,000.50",1001,999,1000,10\n01/03/2024,n/a,1,1,1,1\n')
+    with open(f"{folder}/xyz_20240101_20240105.csv", "w") as fh:
+        fh.write("Volume,Open,Low,High,Close,Date\n5,2,1,3,2.5,2024-01-04\n")
+    lines = read_csv_downloads(spark, folder)
+    got = {(r.file_name, r.line_no): (r.date, r.close, r.volume) for r in lines.collect()}
+    assert got[("abc_20240101_20240105.csv", 1)] == (None, "ABC", "ABC")
+    assert got[("abc_20240101_20240105.csv", 2)] == ("2024-01-02", "$1,000.50", "10")
+    assert got[("xyz_20240101_20240105.csv", 1)] == ("2024-01-04", "2.5", "5")
+    typed = RB.typed_bars(lines).collect()
+    assert sorted((r.symbol, r.close) for r in typed) == [("ABC", 1000.5), ("XYZ", 2.5)]
+    write_csv(RB.typed_bars(lines), f"{scratch}/out_csv")
+    back = spark.read.option("header", True).csv(f"{scratch}/out_csv")
+    assert back.count() == 2 and "close" in back.columns
