@@ -123,6 +123,18 @@ class KeyedStore:
             # partitions this batch touches; the semi-join lets dynamic partition
             # pruning skip every other partition of the stored table
             touched = batch.select(self._bucket().alias(part)).distinct()
+            if not self.exists():
+                # nothing stored yet: no old rows can be lost, so write directly;
+                # a rerun after a crash recomputes from the batch
+                merged = (combine(None, batch).select(*columns) if combine is not None
+                          else latest_per_key(batch, self.keys, self.order))
+                if hashed:
+                    merged = merged.withColumn(BUCKET_COL, self._bucket())
+                (merged.select(*columns, *extra).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(part).parquet(self.data_path))
+                batch.unpersist()
+                return
             stored = None
             if self.exists():
                 stored = self.spark.read.schema(stored_schema).parquet(self.data_path) \
