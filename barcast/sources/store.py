@@ -91,6 +91,28 @@ class KeyedStore:
         df = reader.parquet(self.data_path)
         return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
 
+    def read_for(self, keys: DataFrame, schema=None) -> DataFrame | None:
+        """Stored rows whose ``bucket_by`` value appears in ``keys``.
+
+        The partitions of those values are selected first (a small semi-join
+        that dynamic partition pruning turns into a partition filter), so a
+        lookup of a few keys reads only their partitions.
+        """
+        if not self.exists():
+            return None
+        wanted = keys.select(self.bucket_by).distinct()
+        fields = list(T.StructType.fromDDL(schema).fields) if isinstance(schema, str) else (
+            list(schema.fields) if schema is not None else None)
+        reader = self.spark.read
+        if fields is not None and self.part_col == BUCKET_COL:
+            reader = reader.schema(T.StructType(fields + [T.StructField(BUCKET_COL, T.IntegerType())]))
+        elif fields is not None:
+            reader = reader.schema(T.StructType(fields))
+        df = reader.parquet(self.data_path)
+        parts = wanted.select(self._bucket().alias(self.part_col)).distinct()
+        df = df.join(parts, self.part_col, "left_semi").join(wanted, self.bucket_by, "left_semi")
+        return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
+
     def _bucket(self) -> F.Column:
         if self.partition_by_value:
             return F.col(self.bucket_by)

@@ -46,8 +46,8 @@ def _recompute(spark: SparkSession, dest: str, symbols: DataFrame, batch_tag: st
     values, bars, metrics = _stores(spark, dest)
     if not (values.exists() and bars.exists()):
         return
-    fv = values.read(schema=POINT_VALUES_SCHEMA).join(symbols, "symbol", "left_semi")
-    cb = bars.read(schema=CURRENT_SCHEMA).join(symbols, "symbol", "left_semi")
+    fv = values.read_for(symbols, schema=POINT_VALUES_SCHEMA)
+    cb = bars.read_for(symbols, schema=CURRENT_SCHEMA)
     points = fv.groupBy("symbol", "model", "origin", "h").agg(F.avg("y_pred").alias("y_pred"))
     scored = EV.attach_actuals(points, clean_series(cb))
     per_model = EV.forecast_metrics(scored)

@@ -1,9 +1,10 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
-from barcast.session import build_session
+from barcast.session import STORE_NAMESPACE_CONF, build_session
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +13,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-test-checkpoints-"))
+    # stored tables of this run go to their own namespace, so stream and upsert
+    # jobs process their input instead of finding it already stored
+    session.conf.set(STORE_NAMESPACE_CONF, f"test-{uuid.uuid4().hex[:12]}")
     yield session
 
 
