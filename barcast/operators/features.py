@@ -23,7 +23,7 @@ def sma_col(k: int, warmup: str = "first") -> Column:
     """Mean of the last ``k`` closes.
 
     ``warmup="first"`` copies the first full mean to the first ``k-1`` rows (a
-    look-ahead, as the reference defines it); ``warmup="null"`` leaves them
+    look-ahead that the classic workflow relies on); ``warmup="null"`` leaves them
     NULL. A series shorter than ``k`` is NULL throughout.
     """
     w = by_symbol()
@@ -67,7 +67,7 @@ def direction_label(clean: DataFrame, keep_last: bool = False) -> DataFrame:
     """1 if the next close is strictly higher, else 0.
 
     The last bar has no successor and gives no row; ``keep_last=True`` labels
-    it 0 as the reference does.
+    it 0 instead (a cast before the drop), for compatibility with older labels.
     """
     labelled = clean.select("symbol", "date", "close", label_col().alias("label"))
     if keep_last:
