@@ -8,6 +8,8 @@ library never falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +41,22 @@ def build_session(app: str = "barcast", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode
+    session without one gets a scratch folder of its own, since its
+    executors share the driver's disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
         if root:
             # getCheckpointDir appends a per-application folder
             root = root.rsplit("/", 1)[0]
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = os.path.join(tempfile.gettempdir(), f"barcast-{spark.sparkContext.applicationId}")
+        spark.sparkContext.setCheckpointDir(root)
+        return root
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; barcast stores tables there")
     return root.rstrip("/")
