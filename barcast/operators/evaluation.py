@@ -49,11 +49,6 @@ def point_forecasts(forecasts: DataFrame, models: list[str] | None = None,
     return distinct.groupBy("symbol", "model", "origin", "h").agg(F.avg("y_pred").alias("y_pred"))
 
 
-def targets(clean: DataFrame) -> DataFrame:
-    """Clean bars as lookup keys: position by (symbol, date) and close by (symbol, i)."""
-    return clean.select("symbol", "date", "i", "close")
-
-
 def attach_actuals(points: DataFrame, clean: DataFrame, how: str = "inner") -> DataFrame:
     """Add target_date and y_true: the clean bar h positions after the origin bar.
 
