@@ -89,10 +89,14 @@ def scan_range(current: DataFrame, symbols: list[str], start, end) -> DataFrame:
 
 
 def validate_bars(bars: DataFrame) -> DataFrame:
-    """Per-symbol data-quality report of landed bars and their current rows."""
+    """Per-symbol data-quality report of landed bars and their current rows.
+
+    All three aggregation levels (distinct rows, keys, symbols) are keyed by
+    symbol first, so one shuffle by symbol serves them all.
+    """
     cols = list(BAR_COLUMNS)
     # 1. distinct landed rows with their multiplicity (NaN groups as NaN)
-    distinct_rows = bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("m"))
+    distinct_rows = bars.repartition("symbol").groupBy(*cols).agg(F.count(F.lit(1)).alias("m"))
     late = F.col("loaded_at") >= F.col("date") + F.expr("INTERVAL 2 DAYS")
     # 2. per key: distinct rows, late distinct rows, the current row
     values = ["open", "high", "low", "close", "adj_close", "volume"]

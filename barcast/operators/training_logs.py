@@ -9,8 +9,11 @@ from barcast.functions.columns import nan_to_null
 
 
 def latest_epochs(logs: DataFrame) -> DataFrame:
-    """Per (run_id, epoch) the row with the latest ``logged_at`` (resumed runs relog)."""
-    return logs.groupBy("run_id", "epoch").agg(
+    """Per (run_id, epoch) the row with the latest ``logged_at`` (resumed runs relog).
+
+    Partitioned by run first, so the per-run curves reuse this shuffle.
+    """
+    return logs.repartition("run_id").groupBy("run_id", "epoch").agg(
         F.max(F.struct("logged_at", "symbol", nan_to_null("loss").alias("loss"),
                        nan_to_null("val_loss").alias("val_loss"))).alias("_r")
     ).select("run_id", "epoch", "_r.symbol", "_r.loss", "_r.val_loss")

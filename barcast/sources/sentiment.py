@@ -12,8 +12,9 @@ SCORE_RANGE = (-1.0, 1.0)
 
 def checked_scores(sentiment: DataFrame) -> DataFrame:
     """Distinct rows (NaN as NULL) with a reject ``reason`` (NULL when accepted)."""
+    # one shuffle by (symbol, date) serves the de-duplication and the daily mean
     rows = sentiment.select("symbol", "date", nan_to_null("sentiment_score").alias("sentiment_score"),
-                            "source", "scored_at").dropDuplicates()
+                            "source", "scored_at").repartition("symbol", "date").dropDuplicates()
     s = F.col("sentiment_score")
     reason = (F.when(s.isNull(), F.lit("null_score"))
               .when((s < SCORE_RANGE[0]) | (s > SCORE_RANGE[1]), F.lit("out_of_range")))
