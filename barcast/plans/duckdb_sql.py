@@ -523,7 +523,29 @@ UNSCALED_PREPARED_WINDOWS_SQL = f"""WITH {CUR},
 SELECT symbol, i - 59 AS sample, list(close) OVER ({_W} ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS x
 FROM fc QUALIFY i >= 59 AND i <= n - 2 AND n - 60 >= 2"""
 
+ASSIGNED_FOLDS_SQL = f"""{BASE},
+{_MULTI},
+cnt AS (SELECT symbol, count(*) AS n FROM s5 GROUP BY symbol),
+p AS (SELECT symbol, n, greatest(1, round_even(CAST(n AS DOUBLE) * 0.2, 0)) AS m FROM cnt),
+q AS (SELECT *, greatest(1, floor((n - m) / 4)) AS step FROM p),
+f AS (SELECT symbol, CAST(k.k AS INTEGER) AS fold, k.k * step AS te, least(k.k * step + m, n) AS tx
+      FROM q JOIN range(1, 4) k(k) ON TRUE)
+SELECT s5.symbol, f.fold, s5.sample, s5.origin,
+  CASE WHEN s5.sample < f.te THEN 'train' ELSE 'test' END AS role
+FROM s5 JOIN f ON f.symbol = s5.symbol AND f.tx > f.te
+WHERE s5.sample < f.te OR (s5.sample >= f.te AND s5.sample < f.tx)"""
+
+DELTA_WINDOWS_SQL = f"""{BASE},
+{_FEATS}
+SELECT symbol, i - 59 AS sample, date AS origin,
+  list([close, ret1, sma5, sma10]) OVER ({_W} ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS x,
+  close AS last_value,
+  list_transform(list(close) OVER ({_W} ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), lambda v: v - close) AS y_delta
+FROM feats QUALIFY i >= 59 AND i <= n - 6"""
+
 ORACLES = {
+    "assign_folds": ASSIGNED_FOLDS_SQL,
+    "delta_windows": DELTA_WINDOWS_SQL,
     "upsert_bars": CURRENT_BARS_SQL,
     "stream_bars_current": CURRENT_BARS_SQL,
     "order_series": ORDERED_BARS_SQL,
