@@ -20,7 +20,8 @@ def settle(df: DataFrame) -> DataFrame:
     executors, and Spark removes them once nothing refers to them any more.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    # new aliases keep the columns apart from those of plans that led here, so both can be joined
+    return df.checkpoint().select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
 
 
 def text_or_empty(column: str) -> Column:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.llm import language_id, pivot_search, subword, warc
 from barcast.llm.exact_dedup import exact_dedup
 from barcast.llm.line_dedup import drop_boilerplate
 from barcast.llm.mixing import mix_sources
 from barcast.llm.near_dedup import near_duplicates
 from barcast.llm.suffix_dedup import remove_repeats
-from barcast.session import read_table
+from barcast.session import checkpoint_root, read_table
+
+#: File of the shipped public vocabulary, in the folder that TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,3 +52,38 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training mix as large as the corpus, evenly weighted at each level, no document more than four times."""
     docs = read_table(spark, sf_dir, "documents")
     return mix_sources(docs, category_levels(), epoch_col="epoch")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, by a model that never saw a quarter of them."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.where(~language_id.held_out("doc_id")))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", language_id.held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding against all others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return pivot_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0).select("vec_id"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, read them back and report each record."""
+    folder = f"{checkpoint_root(spark)}/web-archives-{uuid.uuid4().hex}"
+    index = warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    records = warc.read_archives(index, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_model_path(folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token identifiers of every document, and whether decoding them gives the text back."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = piece_model_path()
+    decoded = subword.decode(subword.encode(docs, model), model, text_col="decoded")
+    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
+                          (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
