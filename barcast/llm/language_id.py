@@ -170,10 +170,10 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     score 0. Ties go to the first language by name. Every row and column is kept; the two new columns
     replace columns of those names.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = LanguageModel(**shared.value)
         for batch in batches:
             langs, scores = [], []
             for low, high in slices([1] * len(batch), 1000):

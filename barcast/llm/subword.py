@@ -15,20 +15,21 @@ keeps the paths of the words it has seen.
 
 from __future__ import annotations
 
+import math
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext, SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
-#: Words whose paths a worker keeps; beyond it the store starts afresh.
-KNOWN_WORDS = 500_000
+#: Words whose paths a worker keeps. Common words come early; later ones are searched each time.
+KNOWN_WORDS = 1_000_000
 NORMAL, BYTE, UNIGRAM, BPE = 1, 6, 1, 2
 
 
@@ -56,7 +57,7 @@ class Transducer:
         inner = any(MARK in piece.lstrip(MARK) for piece in self.ids)
         self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if not inner else ".+", re.DOTALL).findall
         self.paths: dict[str, bytes] = {}
-        self.follows = lru_cache(1 << 20)(self._follows)
+        self.pairs: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Pieces that pair merging leaves: the best-scored neighbours join first, the leftmost among equals."""
@@ -69,43 +70,71 @@ class Transducer:
             i = best[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def _follows(self, before: str, piece: str) -> bool:
-        return self._merged(before + piece) == [before, piece]
-
-    def path(self, word: str) -> bytes:
-        """Identifiers on the cheapest path through the lattice of one word, as 32-bit integers."""
-        n = len(word)
-        best: list[tuple[float, int, str] | None] = [(0.0, 0, "")] + [None] * n  # cost, start of last piece, last piece
-        for end in range(1, n + 1):
+    def follows(self, before: str, piece: str) -> bool:
+        """Whether pair merging can leave these two pieces side by side."""
+        legal = self.pairs.get((before, piece))
+        if legal is None:
+            if len(self.pairs) > KNOWN_WORDS:
+                self.pairs.clear()
+            legal = self.pairs[before, piece] = self._merged(before + piece) == [before, piece]
+        return legal
+
+    def _cheapest(self, word: str) -> list[str]:
+        """Pieces on the cheapest path: each position keeps the smaller of the sums that meet there."""
+        best: list[tuple[float, int]] = [(0.0, 0)] + [(math.inf, 0)] * len(word)
+        for end in range(1, len(word) + 1):
             for start in range(max(0, end - self.longest), end):
+                known = self.ids.get(word[start:end])
+                if known is not None or end - start == 1:
+                    cost = best[start][0] + (self.byte_weight if known is None else self.weights[known])
+                    best[end] = min(best[end], (cost, start))
+        pieces, end = [], len(word)
+        while end:
+            pieces.append(word[best[end][1]:end])
+            end = best[end][1]
+        return pieces[::-1]
+
+    def _only(self, word: str) -> list[str]:
+        """Pieces on the one legal path of a merging model.
+
+        As no two legal paths exist, the first complete one is the cheapest, and a position reached once
+        without success can be ruled out.
+        """
+        pieces, start, end, ruled_out = [], 0, self.longest, set()
+        while start < len(word):
+            before = pieces[-1] if pieces else ""
+            for end in range(min(end, len(word)), start, -1):
                 piece = word[start:end]
-                before = best[start]
-                if before is None or piece not in self.ids and len(piece) > 1:
-                    continue
-                cost = before[0] + (self.weights[self.ids[piece]] if piece in self.ids else self.byte_weight)
-                if best[end] is not None and best[end][0] <= cost:
-                    continue
-                if not self.merging or not before[2] or self.follows(before[2], piece):
-                    best[end] = (cost, start, piece)
+                if (piece in self.ids or end - start == 1) and end not in ruled_out and (not before or self.follows(before, piece)):
+                    pieces.append(piece)
+                    start, end = end, end + self.longest
+                    break
+            else:
+                ruled_out.add(start)
+                end = start
+                start -= len(pieces.pop())
+        return pieces
+
+    def path(self, word: str) -> bytes:
+        """Identifiers on the cheapest legal path through the lattice of one word, as 32-bit integers."""
         out: list[int] = []
-        while n:
-            _, start, piece = best[n]
-            known = self.ids.get(piece)
-            spelled = [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
-            out[:0] = spelled if known is None else [known]
-            n = start
-        return np.array(out, np.int32).tobytes()
+        for piece in self._only(word) if self.merging else self._cheapest(word):
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out += [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
         paths, out = self.paths, []
-        if len(paths) > KNOWN_WORDS:
-            paths.clear()
         for word in self.words(self.prefix + text.replace(" ", MARK)):
             found = paths.get(word)
             if found is None:
-                found = paths[word] = self.path(word)
+                found = self.path(word)
+                if len(paths) < KNOWN_WORDS:
+                    paths[word] = found
             out.append(found)
         return np.frombuffer(b"".join(out), np.int32)
 
@@ -114,16 +143,16 @@ class Transducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-@lru_cache(1)
-def _loaded(path: str) -> Transducer:
-    with open(path, "rb") as file:
-        return Transducer(file.read())
+def _shipped(docs: DataFrame, model_path: str) -> Broadcast:
+    with open(model_path, "rb") as file:
+        return docs.sparkSession.sparkContext.broadcast({"model": file.read()})
 
 
-def _shipped(model_path: str) -> str:
-    """Send the model file to the executors once; returns the name under which they find it."""
-    SparkContext._active_spark_context.addFile(model_path)
-    return model_path.rsplit("/", 1)[-1]
+def _compiled(shared: Broadcast) -> Transducer:
+    """The worker's own transducer, kept in its copy of the broadcast value with the paths it has found."""
+    if "transducer" not in shared.value:
+        shared.value["transducer"] = Transducer(shared.value["model"])
+    return shared.value["transducer"]
 
 
 def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -132,10 +161,10 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
     Null and empty texts give no pieces. A piece mark written in a text counts as a space, as the format
     has it. Every row and column is kept; ``ids_col`` replaces a column of that name.
     """
-    name = _shipped(model_path)
+    shared = _shipped(docs, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _loaded(SparkFiles.get(name))
+        model = _compiled(shared)
         for batch in batches:
             # identifiers outgrow the text, so a batch leaves in parts
             for at in range(0, len(batch), 1000):
@@ -152,10 +181,10 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
 
 def decode(tokens: DataFrame, model_path: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
     """``tokens`` with the text that each list of identifiers spells in ``text_col``; null gives an empty text."""
-    name = _shipped(model_path)
+    shared = _shipped(tokens, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _loaded(SparkFiles.get(name))
+        model = _compiled(shared)
         for batch in batches:
             texts = [model.decode(np.array(ids.as_py() or [], np.int32)) for ids in batch.column(ids_col)]
             kept = [c for c in batch.schema.names if c != text_col]
