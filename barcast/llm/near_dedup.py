@@ -22,18 +22,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.common import settle
+from barcast.llm.common import settle, slices
 from barcast.llm.components import connected_components
 
 WORDS = 5
 HASHES, BANDS, BATCH = 128, 32, 32
 MISS = 1e-4
 PIVOT_ROUNDS = 2
-#: Components left in a bucket above which its members must share a second band, then a third.
-CROWD = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SALTS = np.random.default_rng(1).integers(1, 2**63, size=(2, HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -188,7 +186,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .groupBy("id").agg(F.max_by("pivot", F.struct("bands", "pivot")).alias("pivot"))
                      .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
         else:
-            pairs = cross_pairs(open_members.select("id", "key", "label"))
+            pairs = cross_pairs(open_members.select("id", "label").distinct(), sets, threshold)
         found = confirmed(pairs, signatures, sets, threshold)
         links = settle(found if links is None else links.union(found))
         merged = connected_components(links)
@@ -199,25 +197,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
 
 
-def cross_pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs of bucket members that lie in different components.
-
-    Where more than ``CROWD`` components meet in one bucket, members are compared only if they share a
-    second band too, and from there a third. A pair of similarity 0.75 shares at least three bands with
-    probability 0.9993, while one that merely quotes the same passage hardly ever does.
+def _explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(s.as_py(), np.int64) for s in batch.column(2)]
+        for low, high in slices([len(s) for s in sets], 100_000):
+            sizes = [len(s) for s in sets[low:high]]
+            rows = pa.array(np.repeat(np.arange(low, high), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets[low:high]))],
+                ["id", "label", "size", "shingle"])
+
+
+def cross_pairs(remaining: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs ``a, b`` of documents in different components that may reach ``threshold``.
+
+    Documents that quote one passage share band buckets without being similar. So the rarest shingles
+    decide here: if two sets are similar enough, their ``size - ceil(threshold * size) + 1`` rarest
+    shingles, in one order for all, have one in common. No similar pair is lost, and a passage that many
+    documents quote is never among the rarest unless it makes up most of a text.
     """
-    members, pairs = settle(members), None
-    for depth in range(3):
-        sizes = members.groupBy("key").agg(F.countDistinct("label").alias("n")).where("n > 1")
-        crowded = sizes.where(F.col("n") > (CROWD if depth < 2 else 2**62)).select("key")
-        calm = members.join(sizes.join(crowded, "key", "left_anti").select("key"), "key")
-        left = calm.select("key", F.col("id").alias("a"), F.col("label").alias("la"))
-        right = calm.select("key", F.col("id").alias("b"), F.col("label").alias("lb"))
-        found = left.join(right, "key").where("la < lb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = found if pairs is None else pairs.union(found)
-        if depth == 2 or crowded.isEmpty():
-            return pairs.distinct()
-        crowd = members.join(crowded, "key")
-        other = members.select("id", F.col("key").alias("other"))
-        members = settle(crowd.join(other, "id").where("other <> key")
-                         .select("id", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "label").distinct())
+    kind = remaining.schema["id"].dataType.simpleString()
+    shingles = settle(remaining.join(sets, "id").select("id", "label", "shingles")
+                      .mapInArrow(_explode_sets, f"id {kind}, label {kind}, size long, shingle long"))
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("n").asc_nulls_first(), "shingle"))
+    rarest = settle(shingles.join(shared, "shingle", "left").withColumn("place", place)
+                    .where(F.col("place") <= F.col("size") - F.ceil(threshold * F.col("size")) + 1)
+                    .where("n is not null").select("id", "label", "shingle", "size", (F.col("size") - F.col("place") + 1).alias("left")))
+    a, b = (rarest.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "size", "left")]) for side in "ab")
+    # from the first shared shingle on, both sets must still hold as many as similar sets share
+    enough = F.least("left_a", "left_b") + 1e-6 >= (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold))
+    return (a.join(b, "shingle").where("label_a < label_b").where(enough)
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())

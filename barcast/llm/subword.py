@@ -9,8 +9,8 @@ For a model trained by pair merging, not every path is a legal result: the arc a
 remembers the last piece, and two pieces may follow each other only if merging their joint text leaves
 exactly those two. One legal path remains, the one that pair merging gives.
 
-No piece crosses from a word to the mark of the next one, so the lattice splits there, and each worker
-keeps the paths of the words it has seen.
+No piece crosses from a word to the mark of the next one or to punctuation, so the lattice splits there,
+and each worker keeps the paths of the words it has seen.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,14 +51,30 @@ class Transducer:
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == 2)
         self.byte_weight = max(self.weights) + 10
         self.longest = max(map(len, self.ids))
+        #: Length of the longest piece that begins with some three characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 0))
         self.surface = [p.piece.encode() if p.type == NORMAL else b"" for p in proto.pieces]
         for value, i in self.bytes.items():
             self.surface[i] = bytes([value])
-        inner = any(MARK in piece.lstrip(MARK) for piece in self.ids)
-        self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if not inner else ".+", re.DOTALL).findall
+        self.words = self._splitter()
         self.paths: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
+    def _splitter(self) -> Callable[[str], list[str]]:
+        """Cuts a text where no piece can lie across: before the mark of a word, and where a word meets punctuation."""
+        if any(MARK in piece.lstrip(MARK) for piece in self.ids):
+            return lambda text: [text]
+        is_word = str.isalnum
+        joined = {re.escape(a + b) for piece in self.ids for a, b in zip(piece.lstrip(MARK), piece.lstrip(MARK)[1:])
+                  if is_word(a) != is_word(b)}
+        plain = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
+        finer = re.compile(rf"{MARK}*(?:[^\W_]+|(?:_|[^\w{MARK}])+)|{MARK}+").findall
+        # neighbours that some piece joins all the same, such as a raised digit and a full stop
+        joins = re.compile("|".join(sorted(joined))).search if joined else lambda text: None
+        return lambda text: plain(text) if joins(text) else finer(text)
+
     def _merged(self, text: str) -> list[str]:
         """Pieces that pair merging leaves: the best-scored neighbours join first, the leftmost among equals."""
         parts = list(text)
@@ -100,30 +116,37 @@ class Transducer:
         As no two legal paths exist, the first complete one is the cheapest, and a position reached once
         without success can be ruled out.
         """
-        pieces, start, end, ruled_out = [], 0, self.longest, set()
-        while start < len(word):
-            before = pieces[-1] if pieces else ""
-            for end in range(min(end, len(word)), start, -1):
+        ids, pairs, reach, size = self.ids, self.pairs, self.reach, len(word)
+        pieces, start, before, ruled_out = [], 0, "", set()
+        end = reach.get(word[:3], 2)
+        while start < size:
+            if end > size:
+                end = size
+            while end > start:
                 piece = word[start:end]
-                if (piece in self.ids or end - start == 1) and end not in ruled_out and (not before or self.follows(before, piece)):
-                    pieces.append(piece)
-                    start, end = end, end + self.longest
+                if (piece in ids or end - start == 1) and end not in ruled_out and (
+                        not before or pairs.get((before, piece)) or self.follows(before, piece)):
                     break
+                end -= 1
+            if end > start:
+                pieces.append(piece)
+                start, before = end, piece
+                end += reach.get(word[end:end + 3], 2)
             else:
                 ruled_out.add(start)
-                end = start
+                end = start - 1
                 start -= len(pieces.pop())
+                before = pieces[-1] if pieces else ""
         return pieces
 
     def path(self, word: str) -> bytes:
         """Identifiers on the cheapest legal path through the lattice of one word, as 32-bit integers."""
-        out: list[int] = []
-        for piece in self._only(word) if self.merging else self._cheapest(word):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out += [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
-        return array("i", out).tobytes()
+        pieces = self._only(word) if self.merging else self._cheapest(word)
+        try:
+            return array("i", [self.ids[p] for p in pieces]).tobytes()
+        except KeyError:
+            spell = (lambda p: [self.bytes[b] for b in p.encode()]) if self.bytes else lambda p: [self.unknown]
+            return array("i", [i for p in pieces for i in ([self.ids[p]] if p in self.ids else spell(p))]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
@@ -186,7 +209,7 @@ def decode(tokens: DataFrame, model_path: str, ids_col: str = "token_ids", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _compiled(shared)
         for batch in batches:
-            texts = [model.decode(np.array(ids.as_py() or [], np.int32)) for ids in batch.column(ids_col)]
+            texts = [model.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column(ids_col)]
             kept = [c for c in batch.schema.names if c != text_col]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, text_col])
 

@@ -114,9 +114,9 @@ def brute_components(texts, threshold=75):
     return {(i, len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("crowd", [64, 2])
-def test_near_duplicates(spark, texts, monkeypatch, crowd):
-    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+@pytest.mark.parametrize("pivot_rounds", [2, 0])
+def test_near_duplicates(spark, texts, monkeypatch, pivot_rounds):
+    monkeypatch.setattr(near_dedup, "PIVOT_ROUNDS", pivot_rounds)
     docs = spark.createDataFrame(texts, DOCS).repartition(5)
     assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_components(texts)
     assert near_duplicates(docs.limit(0)).count() == 0
