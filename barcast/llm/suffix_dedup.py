@@ -31,7 +31,7 @@ SEED_BYTES = 32
 #: Text handled at once by a task, in bytes.
 PIECE, BLOCK = 1 << 19, 1 << 18
 #: Contexts of one seed above which its strings are counted by digest.
-CROWD = 500
+CROWD = 100
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -190,10 +190,11 @@ def _string_digests(length: int):
         for batch in batches:
             for row in batch.to_pylist():
                 view = memoryview(row["data"])
-                digests = [xxhash.xxh3_128_digest(view[i:i + length]) for i in range(row["starts"])]
+                digests = [xxhash.xxh3_64_intdigest(view[i:i + length]) for i in range(row["starts"])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["id"]] * len(digests), batch.schema.field("id").type), pa.array(digests, pa.binary()),
-                     pa.array(range(row["start"], row["start"] + len(digests)), pa.int64())], ["id", "digest", "low"])
+                    [pa.array([row["id"]] * len(digests), batch.schema.field("id").type), pa.array([row["seed"]] * len(digests), pa.int64()),
+                     pa.array(np.array(digests, np.uint64).view(np.int64)),
+                     pa.array(range(row["start"], row["start"] + len(digests)), pa.int64())], ["id", "seed", "digest", "low"])
     return run
 
 
@@ -214,13 +215,14 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     crowds = distinct.groupBy("seed").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
     spots = (distinct.join(crowds, "seed").groupBy("one.id")
              .agg(F.collect_list(F.struct("seed", "contexts", "one.start", "one.starts")).alias("spots")))
-    pieces = settle(texts.join(spots, "id").select("id", "data", F.explode("spots").alias("s")).select(
-        "id", "s.*", F.substring("data", F.col("s.start").cast("int") + 1, (F.col("s.starts") + (length - 1)).cast("int")).alias("data")))
+    # not settled: the texts are dealt by identifier once, for this join and for the caller's
+    pieces = texts.join(spots, "id").select("id", "data", F.explode("spots").alias("s")).select(
+        "id", "s.*", F.substring("data", F.col("s.start").cast("int") + 1, (F.col("s.starts") + (length - 1)).cast("int")).alias("data"))
     compared = (pieces.where(F.col("contexts") <= CROWD).drop("contexts").repartition("seed").sortWithinPartitions("seed")
                 .mapInArrow(_compare_contexts(length), f"id {kind}, low long, high long"))
-    strings = pieces.where(F.col("contexts") > CROWD).mapInArrow(_string_digests(length), f"id {kind}, digest binary, low long")
-    again = strings.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
-    counted = strings.join(again, "digest").select("id", "low", F.col("low").alias("high"))
+    strings = settle(pieces.where(F.col("contexts") > CROWD).mapInArrow(_string_digests(length), f"id {kind}, seed long, digest long, low long"))
+    again = strings.groupBy("seed", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed", "digest")
+    counted = strings.join(again, ["seed", "digest"]).select("id", "low", F.col("low").alias("high"))
     return whole.union(compared).union(counted)
 
 
@@ -254,7 +256,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), text_or_empty(text_col).cast("binary").alias("data"))
     kind = texts.schema["id"].dataType.simpleString()
-    ranges = settle(repeated_strings(texts, length)).groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    ranges = repeated_strings(texts, length).groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     return (texts.join(ranges, "id", "left")
             .mapInArrow(_cut(length), f"id {kind}, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
             .withColumnRenamed("id", id_col))
