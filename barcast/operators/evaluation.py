@@ -211,3 +211,13 @@ def direction_forecast(signals: DataFrame, clean: DataFrame) -> DataFrame:
     joined = latest.join(closes, ["symbol", "date"], "left")
     return joined.select("symbol", "model", "date", "prob_up", trend_call(F.col("prob_up")).alias("trend"),
                          "close", implied_close(F.col("close"), F.col("prob_up")).alias("next_close_est"))
+
+
+def interval_coverage(intervals: DataFrame) -> DataFrame:
+    """Per symbol and step, the share of known actuals inside, below and above their interval."""
+    def share(condition: str):
+        return F.avg(F.expr(condition).cast("double"))
+    return intervals.where("y_true is not null and low is not null and high is not null").groupBy("symbol", "h").agg(
+        F.count(F.lit(1)).alias("n"), share("y_true between low and high").alias("coverage"),
+        share("y_true < low").alias("below"), share("y_true > high").alias("above"),
+        F.avg(F.col("high") - F.col("low")).alias("mean_width"))

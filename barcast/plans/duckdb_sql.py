@@ -467,9 +467,9 @@ FROM scored WHERE text IS NOT NULL AND length(text) > 0 GROUP BY ALL"""
 
 _RAW = r"""raw AS (SELECT file_name, line_no, date, open, high, low, close, volume,
     upper(trim(split_part(file_name, '_', 1))) AS symbol FROM raw_bars),
-data AS (SELECT * FROM raw WHERE NOT (coalesce(trim(date), '') = '' AND (line_no = 1 OR (
+data AS (SELECT * FROM raw WHERE NOT (coalesce(trim(date), '') = '' AND coalesce(
     upper(trim(open)) = symbol AND upper(trim(high)) = symbol AND upper(trim(low)) = symbol
-    AND upper(trim(close)) = symbol AND upper(trim(volume)) = symbol))))"""
+    AND upper(trim(close)) = symbol AND upper(trim(volume)) = symbol, false)))"""
 
 
 def _clean_num(c: str) -> str:

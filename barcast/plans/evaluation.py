@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barcast.operators import evaluation as EV
 from barcast.operators.configs import config_ids as distinct_configs
 from barcast.operators.training_logs import loss_curves as rebuild_loss_curves
-from barcast.plans.common import clean
+from barcast.plans.common import clean, out_dir
 from barcast.session import read_table
 
 
@@ -66,6 +66,14 @@ def prediction_intervals_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return EV.prediction_intervals(EV.distinct_draws(_forecasts(spark, tables_dir)), exact=False)
 
 
+def interval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often 90% intervals held the actual close; also writes each interval beside its actual."""
+    dest = f"{out_dir(spark, tables_dir, 'interval_coverage')}/intervals"
+    beside = EV.attach_actuals(prediction_intervals(spark, tables_dir), clean(spark, tables_dir), how="left")
+    beside.select("symbol", "origin", "h", "mean", "low", "high", "y_true").write.mode("overwrite").parquet(dest)
+    return EV.interval_coverage(spark.read.parquet(dest))
+
+
 def align_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = EV.point_forecasts(_forecasts(spark, tables_dir), keep_empty=True)
     aligned = EV.attach_actuals(points, clean(spark, tables_dir), how="left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from barcast.operators.bars import current_bars
 from barcast.operators.fill import fill_both
 from barcast.plans.common import clean, out_dir
 from barcast.session import table_path
-from barcast.sources.store import path_exists
+from barcast.sources.store import folder_names, path_exists
 
 LOOKBACK = 60
 HORIZON = 5
@@ -181,14 +182,18 @@ def prepare_dataset_to(spark: SparkSession, bars_path: str, dest: str, force: bo
     Writes ``samples``, ``scaler`` and, last, ``manifest`` (raw rows, samples
     and cut per symbol). A later call with unchanged parameters and input
     reuses the stored tables; the cache key hashes the parameters and the
-    input files' names, sizes and times.
+    input files' names, sizes and times. Each build has a folder of its own,
+    and the newest one with a manifest counts, so a forced rebuild that breaks
+    off leaves the finished dataset in use.
     """
     params = {**PREPARE_PARAMS, **(params or {})}
     key = hashlib.sha1((json.dumps(params, sort_keys=True) + input_fingerprint(spark, bars_path))
                        .encode()).hexdigest()[:16]
-    base = f"{dest.rstrip('/')}/{key}"
-    if not force and path_exists(spark, f"{base}/manifest/_SUCCESS"):
-        return base
+    builds = f"{dest.rstrip('/')}/{key}"
+    finished = [b for b in folder_names(spark, builds) if path_exists(spark, f"{builds}/{b}/manifest/_SUCCESS")]
+    if finished and not force:
+        return f"{builds}/{finished[-1]}"
+    base = f"{builds}/build-{time.time_ns():020d}"
     cur = current_bars(spark.read.parquet(bars_path))
     raw_rows = cur.groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))
     series = filled_close_series(cur)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.operators import features as FT
 from barcast.operators import text as TX
@@ -25,7 +26,8 @@ def score_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_headline_sentiment(daily: DataFrame, dest: str) -> None:
     """Store daily news sentiment with the schema of the sentiment input."""
-    daily.write.mode("overwrite").parquet(dest)
+    daily.withColumns({"source": F.lit("headlines"), "scored_at": F.current_timestamp().cast("timestamp_ntz")}) \
+        .write.mode("overwrite").parquet(dest)
 
 
 def score_headlines_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, in order; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run."""
     fs, p = _fs(spark, path)
@@ -91,6 +102,11 @@ class KeyedStore:
         df = reader.parquet(self.data_path)
         return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The stored rows, or none with the same columns if nothing is stored yet."""
+        stored = self.read(schema=schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
+
     def read_for(self, keys: DataFrame, schema=None) -> DataFrame | None:
         """Stored rows whose ``bucket_by`` value appears in ``keys``.
 

@@ -31,11 +31,11 @@ def stream_bars_to(spark: SparkSession, folder: str, dest: str, glob: str | None
 
     stream = file_stream(spark, folder, BARS_SCHEMA, glob, max_files_per_trigger)
     handle = run_available(stream, upsert, f"{dest}/_checkpoint", once=once)
-    return handle if not once else store.read(schema=CURRENT_SCHEMA).select(*BAR_COLUMNS)
+    return handle if not once else store.read_or_empty(CURRENT_SCHEMA).select(*BAR_COLUMNS)
 
 
 def stream_bars_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder, glob = table_source(tables_dir, "bars")
+    folder, glob = table_source(spark, tables_dir, "bars")
     return stream_bars_to(spark, folder, out_dir(spark, tables_dir, "stream_bars_current"), glob)
 
 
@@ -66,11 +66,11 @@ def stream_raw_bars_to(spark: SparkSession, folder: str, dest: str, glob: str |
     handle = run_available(stream, upsert, f"{dest}/_checkpoint", once=once)
     if not once:
         return handle
-    return store.read(schema=RANKED_SCHEMA).select(
+    return store.read_or_empty(RANKED_SCHEMA).select(
         "symbol", "date", "open", "high", "low", "close", "volume")
 
 
 def stream_raw_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder, glob = table_source(tables_dir, "raw_bars")
+    folder, glob = table_source(spark, tables_dir, "raw_bars")
     return stream_raw_bars_to(spark, folder, out_dir(spark, tables_dir, "stream_raw_bars"), glob)
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.session import table_path
+from barcast.sources.store import is_folder
+
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,6 +42,9 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None
     return writer.start()
 
 
-def table_source(tables_dir: str, name: str) -> tuple[str, str]:
-    """Folder and file-name filter for one landed table file."""
+def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream one landed table from, with a file-name filter if the table is a single file."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return path, None
     return tables_dir.rstrip("/"), f"{name}.parquet"

@@ -95,7 +95,7 @@ def read_metrics(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def stream_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ff, fg = table_source(tables_dir, "forecasts")
-    bf, bg = table_source(tables_dir, "bars")
+    ff, fg = table_source(spark, tables_dir, "forecasts")
+    bf, bg = table_source(spark, tables_dir, "bars")
     return stream_forecast_metrics_to(spark, ff, bf, out_dir(spark, tables_dir, "stream_forecast_metrics"),
                                       fg, bg)

@@ -69,12 +69,12 @@ def stream_headline_sentiment_to(spark: SparkSession, folder: str, lexicon: Data
     handle = run_available(items, apply, f"{dest}/_checkpoint", once=once)
     if not once:
         return handle
-    daily = store.read(schema=DAILY_STORE_SCHEMA)
+    daily = store.read_or_empty(DAILY_STORE_SCHEMA)
     return daily.select("symbol", "date", (F.col("score_sum") / F.col("n_items")).alias("sentiment_score"),
                         "n_items")
 
 
 def stream_headline_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder, glob = table_source(tables_dir, "headlines")
+    folder, glob = table_source(spark, tables_dir, "headlines")
     return stream_headline_sentiment_to(spark, folder, read_table(spark, tables_dir, "lexicon"),
                                         out_dir(spark, tables_dir, "stream_headline_sentiment"), glob)

@@ -13,7 +13,6 @@ from barcast.operators.bars import current_bars
 from barcast.plans.direction import train_direction_classifier
 from barcast.plans.ingest import ingest_raw_bars_to
 from barcast.plans.series import current_store
-from barcast.plans.updates import update_models
 from barcast.sources import raw_bars as RB
 from barcast.streaming.bars import stream_bars_to, stream_raw_bars_to
 from helpers import bars_df, bars_rows, day
@@ -111,43 +110,28 @@ def test_ridge_recovers_planted_signal():
     assert np.allclose(ridge.predict(m, X), Y, atol=1e-3)
 
 
-def test_fit_predict_group_isolation(spark):
-    rng = np.random.default_rng(1)
-    rows = []
-    for sym, slope in [("A", 2.0), ("B", -3.0)]:
-        for s in range(60):
-            x = [float(v) for v in rng.normal(size=3)]
-            rows.append((sym, s, day(s), "train" if s < 50 else "test", x, [slope * x[0]]))
-    df = spark.createDataFrame(rows, "symbol string, sample long, origin timestamp_ntz, role string, "
-                                     "x array<double>, y array<double>")
-    preds = MJ.fit_predict(df, ["symbol"], [("c", '{"alpha": 1e-9}')], y_scaling="none").collect()
-    assert len(preds) == 20
-    for r in preds:
-        assert r.y_hat[0] == pytest.approx(r.y[0], abs=1e-4)
-    alone = MJ.fit_predict(df.where("symbol = 'A'"), ["symbol"], [("c", '{"alpha": 1e-9}')],
-                           y_scaling="none").collect()
-    assert sorted(r.y_hat[0] for r in alone) == sorted(r.y_hat[0] for r in preds if r.symbol == "A")
-
-
 def test_update_in_steps_equals_one_fit(spark, scratch):
-    rng = np.random.default_rng(2)
-    rows = []
-    for s in range(80):
-        x = [float(v) for v in rng.uniform(size=4)]
-        rows.append(("A", s, day(s + 1), 1.0 + x[0] - 2 * x[2], x))
-    samples = spark.createDataFrame(rows, "symbol string, sample long, label_date timestamp_ntz, "
-                                          "y double, x array<double>")
-    cuts = spark.createDataFrame([("A", 50)], "symbol string, cut long")
-    stepped = update_models(spark, samples, cuts, f"{scratch}/steps").collect()[0]
-    assert (stepped.version, stepped.n_samples) == (2, 80)
-    once = update_models(spark, samples, spark.createDataFrame([("A", 80)], "symbol string, cut long"),
-                         f"{scratch}/once").collect()[0]
-    assert once.version == 1
-    w_steps = spark.read.parquet(f"{scratch}/steps/data").where("version = 2").collect()[0].weights
-    w_once = spark.read.parquet(f"{scratch}/once/data").collect()[0].weights
-    assert np.allclose(w_steps, w_once)
-    rerun = update_models(spark, samples, cuts, f"{scratch}/steps").collect()[0]
-    assert rerun.version == 2
+    from barcast.plans.updates import update_models_from_series
+    from helpers import clean_of
+    close = [10.0 + (k % 9) + k * 0.3 for k in range(90)]
+    series = clean_of(spark, {"A": close}).select("symbol", "date", "close", "i", "n")
+    early = clean_of(spark, {"A": close[:60]}).select("symbol", "date", "close", "i", "n")
+    scaler = spark.createDataFrame([("A", 10.0, 25.0)], "symbol string, lo double, hi double")
+    wider = spark.createDataFrame([("A", 0.0, 99.0)], "symbol string, lo double, hi double")
+
+    def cut(n):
+        return spark.createDataFrame([("A", n)], "symbol string, cut long")
+    update_models_from_series(spark, early, scaler, cut(40), f"{scratch}/steps", lookback=5)
+    # new bars widen the price range; the stored bounds still scale them
+    stepped = update_models_from_series(spark, series, wider, cut(40), f"{scratch}/steps", lookback=5).collect()[0]
+    assert (stepped.version, stepped.n_samples) == (3, 85)
+    once = update_models_from_series(spark, series, scaler, cut(85), f"{scratch}/once", lookback=5).collect()[0]
+    assert (once.version, once.n_samples) == (1, 85)
+    last = spark.read.parquet(f"{scratch}/steps/data").where("version = 3").collect()[0]
+    assert (last.lo, last.hi) == (10.0, 25.0)
+    assert np.allclose(last.weights, spark.read.parquet(f"{scratch}/once/data").collect()[0].weights)
+    again = update_models_from_series(spark, series, wider, cut(40), f"{scratch}/steps", lookback=5).collect()[0]
+    assert again.version == 3
 
 
 def test_direction_classifier_separable_signal(spark, scratch):
@@ -198,21 +182,9 @@ def test_series_fit_predict_plans(spark):
     zero = clean_of(spark, {"A": [0.0] + [float(k) for k in range(1, 60)]})
     skipped = MJ.series_fit_predict(FT.with_price_features(zero), plans, ["close", "ret1", "sma5", "sma10"],
                                     4, 2, [("a", "{}")]).collect()
-    assert skipped and all(r.ok for r in skipped)
-
-
-def test_update_from_series_equals_samples_path(spark, scratch):
-    from barcast.plans.updates import labelled_samples, update_models_from_series
-    from helpers import clean_of
-    series = clean_of(spark, {"A": [10.0 + (k % 9) + k * 0.3 for k in range(90)]}).select("symbol", "date", "close", "i", "n")
-    scaler = spark.createDataFrame([("A", 10.0, 40.0)], "symbol string, lo double, hi double")
-    cuts = spark.createDataFrame([("A", 12)], "symbol string, cut long")
-    a = update_models(spark, labelled_samples(series, scaler, lookback=5), cuts, f"{scratch}/a").collect()
-    b = update_models_from_series(spark, series, scaler, cuts, f"{scratch}/b", lookback=5).collect()
-    assert [tuple(r) for r in a] == [tuple(r) for r in b]
-    wa = spark.read.parquet(f"{scratch}/a/data").orderBy("version").collect()
-    wb = spark.read.parquet(f"{scratch}/b/data").orderBy("version").collect()
-    assert all(np.allclose(x.weights, y.weights) for x, y in zip(wa, wb))
+    # the return after a zero close is missing, yet no sample is
+    assert len(skipped) == 2 * 10 * 2 and all(r.ok for r in skipped)
+    assert {(r.fold, r.n_train) for r in skipped} == {(1, 20), (2, 30)}
 
 
 def test_read_csv_downloads_matches_landed_lines(spark, scratch):
@@ -235,3 +207,39 @@ def test_read_csv_downloads_matches_landed_lines(spark, scratch):
     write_csv(RB.typed_bars(lines), f"{scratch}/out_csv")
     back = spark.read.option("header", True).csv(f"{scratch}/out_csv")
     assert back.count() == 2 and "close" in back.columns
+
+
+def test_failed_configurations_rank_last(spark):
+    from barcast.plans.forecasting import best_configs
+    grid = spark.createDataFrame([("A", "a", None), ("A", "b", 2.0), ("A", "c", 1.0), ("B", "a", None)],
+                                 "symbol string, config_id string, mean_rmse double")
+    assert {(r.symbol, r.config_id) for r in best_configs(grid).collect()} == {("A", "c"), ("B", "a")}
+
+
+def test_another_learner_fits_every_job(spark):
+    """A learner without weights: it forecasts the mean change."""
+    from types import SimpleNamespace
+    from barcast.plans.forecasting import grid_search_of
+    from helpers import clean_of
+    mean = SimpleNamespace(
+        prepare=lambda X, Y, x_scaling, y_scaling: Y,
+        solve=lambda Y, config: SimpleNamespace(change=Y.mean(axis=0), y_scale=np.ones(Y.shape[1])),
+        predict=lambda model, X: np.tile(model.change, (len(X), 1)))
+    clean = clean_of(spark, {"A": [float(k) for k in range(1, 600)]})
+    rows = grid_search_of(clean, [("m", "{}")], mean).collect()
+    assert len(rows) == 1 and rows[0].n_folds > 0 and rows[0].mean_rmse == pytest.approx(0, abs=1e-9)
+
+
+def test_dropout_outside_its_range_is_an_error():
+    from barcast.models.ridge import dump, fit, load, predict
+    x = np.arange(12.0).reshape(6, 2) ** 1.5
+    with pytest.raises(ValueError):
+        fit(x, x[:, :1], {"dropout": 1.0})
+    model = fit(x, x[:, :1], {"dropout": 0.95})
+    assert model.dropout == 0.95 and np.allclose(predict(load(dump(model)), x), predict(model, x))
+
+
+def test_first_line_with_numbers_is_kept(spark):
+    rows = [("ABC_20240101_20240105.csv", 1, None, "1", "2", "3", "4", "5"), ("ABC_20240101_20240105.csv", 2, "", "ABC", "abc", "ABC", "ABC", "ABC")]
+    parsed = RB.parse_lines(spark.createDataFrame(rows, RAW)).collect()
+    assert [(r.line_no, r.reason) for r in parsed] == [(1, "bad_date")]

@@ -70,3 +70,26 @@ def test_forecast_stream_scores_late_bars_and_corrections(spark, scratch):
     got = out.collect()[0]
     assert got.n == 3 and got.mae == pytest.approx(expected.collect()[0].mae)
     assert got.mae == pytest.approx((0.0 + abs(20.0 - 12.0) + abs(20.0 - 11.5)) / 3)
+
+
+def test_bar_stream_reads_a_table_of_part_files(spark, scratch):
+    from barcast.plans.series import upsert_bars
+    from barcast.streaming.bars import stream_bars_current
+    tables = f"{scratch}/tables"
+    bars_df(spark, bars_rows("A", [1.0, 2.0, 3.0])).repartition(3).write.parquet(f"{tables}/bars.parquet")
+    assert stream_bars_current(spark, tables).count() == 3
+    bars_df(spark, bars_rows("B", [4.0, 5.0])).write.mode("append").parquet(f"{tables}/bars.parquet")
+    streamed = _rows(stream_bars_current(spark, tables), "symbol", "date", "close")
+    assert len(streamed) == 5 and streamed == _rows(upsert_bars(spark, tables), "symbol", "date", "close")
+
+
+def test_headline_scores_load_as_sentiment(spark, scratch):
+    from barcast.plans.common import out_dir
+    from barcast.plans.text_jobs import score_headlines_daily
+    from barcast.sources.sentiment import load_sentiment_scores
+    t = dt.datetime(2024, 1, 1, 9)
+    spark.createDataFrame([(1, t, t, "A", "s", "good")], HEADLINES_SCHEMA).write.parquet(f"{scratch}/t/headlines.parquet")
+    spark.createDataFrame([("good", 1.0)], "term string, polarity double").write.parquet(f"{scratch}/t/lexicon.parquet")
+    assert score_headlines_daily(spark, f"{scratch}/t").count() == 1
+    stored = spark.read.parquet(f"{out_dir(spark, f'{scratch}/t', 'headline_sentiment')}/daily")
+    assert [(r.symbol, r.sentiment_score) for r in load_sentiment_scores(stored).collect()] == [("A", 1.0)]
