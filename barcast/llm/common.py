@@ -24,6 +24,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint().select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
 
 
+def beside_texts(df: DataFrame, rows: int = 20_000) -> DataFrame:
+    """A settled lookup table, marked for broadcast if it has at most ``rows`` rows.
+
+    Texts then stay where they are. A larger table joins by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

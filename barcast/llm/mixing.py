@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.common import SPACE, settle
+from barcast.llm.common import SPACE, beside_texts, settle
 
 #: Documents in one slice of a leaf's seeded order; only the slice where the budget ends is sorted.
 SLICE_DOCS = 500
@@ -76,7 +76,7 @@ def plan_mix(sizes: DataFrame, levels: list[str], weights: dict[tuple[str, ...],
     plan = settle(plan)
 
     # sum the slices first, then order documents only inside the slice where the budget runs out
-    keyed = (sizes.join(plan.where("rest >= 1").select(*levels, "epochs", "rest", "slices"), levels)
+    keyed = (sizes.join(beside_texts(plan).where("rest >= 1").select(*levels, "epochs", "rest", "slices"), levels)
              .withColumn("key", epoch_key("id", "epochs", seed))
              .withColumn("slice", F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("slices"))))
     run = Window.partitionBy(*levels).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,8 +110,8 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], id_col: str = "doc_i
     names = [f"__{n}" for n in levels]
     named = docs.select("*", *[F.coalesce(e.cast("string"), F.lit("(none)")).alias(n) for n, e in zip(names, levels.values())])
     sizes = settle(named.select(F.col(id_col).alias("id"), *names, word_count(text_col).alias("tokens")))
-    plan = (plan_mix(sizes, names, weights, total_tokens, max_epochs, seed)
-            .select(*names, F.col("epochs").alias("__epochs"), F.col("last_key").alias("__last_key")))
+    plan = beside_texts(settle(plan_mix(sizes, names, weights, total_tokens, max_epochs, seed)
+                               .select(*names, F.col("epochs").alias("__epochs"), F.col("last_key").alias("__last_key"))))
     again = F.coalesce((epoch_key(id_col, "__epochs", seed) <= F.col("__last_key")).cast("int"), F.lit(0))
     copies = named.join(plan, names).withColumn("__copies", F.col("__epochs") + again).where("__copies > 0")
     return copies.select(*[F.col(f"`{c}`") for c in docs.columns],
