@@ -29,7 +29,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
 #: Words whose paths a worker keeps. Common words come early; later ones are searched each time.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 NORMAL, BYTE, UNIGRAM, BPE = 1, 6, 1, 2
 
 
