@@ -72,13 +72,14 @@ def sample_counts(samples: DataFrame) -> DataFrame:
 
 
 def expanding_folds(counts: DataFrame, n_splits: int = 3, test_ratio: float = 0.2,
-                    test_size: int | None = None) -> DataFrame:
+                    test_size: int | None = None, gap: int = 0) -> DataFrame:
     """Expanding-window folds over ``n`` samples per symbol.
 
     ``m = test_size`` or max(1, round(n * ratio)) half to even;
     ``step = max(1, (n - m) // (n_splits + 1))``; fold k trains on
     [0, k * step) and tests [k * step, min(k * step + m, n)). Folds with an
-    empty test range are dropped.
+    empty test range are dropped. ``gap`` samples before the test range are left
+    out of training, so that no train label lies in it.
     """
     n = F.col("n")
     m = (F.lit(test_size) if test_size is not None else
@@ -87,20 +88,21 @@ def expanding_folds(counts: DataFrame, n_splits: int = 3, test_ratio: float = 0.
     df = df.withColumn("_step", F.greatest(F.lit(1), F.floor((n - F.col("_m")) / (n_splits + 1)))
                        .cast("bigint"))
     df = df.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
-    train_end = (F.col("fold") * F.col("_step")).cast("bigint")
+    test_start = (F.col("fold") * F.col("_step")).cast("bigint")
     out = df.select(
         "symbol", F.col("fold").cast("int").alias("fold"), F.lit(0).cast("bigint").alias("train_start"),
-        train_end.alias("train_end"), train_end.alias("test_start"),
-        F.least(train_end + F.col("_m"), n).cast("bigint").alias("test_end"), n.alias("n"))
+        F.greatest(test_start - gap, F.lit(0)).cast("bigint").alias("train_end"), test_start.alias("test_start"),
+        F.least(test_start + F.col("_m"), n).cast("bigint").alias("test_end"), n.alias("n"))
     return out.where(F.col("test_end") > F.col("test_start"))
 
 
-def walk_forward_folds(counts: DataFrame, n_splits: int = 3, test_ratio: float = 0.2) -> DataFrame:
+def walk_forward_folds(counts: DataFrame, n_splits: int = 3, test_ratio: float = 0.2, gap: int = 0) -> DataFrame:
     """Walk-forward folds: train ends evenly spaced between a and b.
 
     a = floor(n (1 - r) / (n_splits + 1)), b = floor(n (1 - r)), ends
     e_k = floor(a + (k - 1)(b - a) / (n_splits - 1)); test length floor(n r).
-    From the first fold with an empty test range on, folds are dropped.
+    From the first fold with an empty test range on, folds are dropped. The last
+    ``gap`` samples before the test range are left out of training.
     """
     n = F.col("n")
     keep = 1.0 - test_ratio
@@ -120,7 +122,8 @@ def walk_forward_folds(counts: DataFrame, n_splits: int = 3, test_ratio: float =
     first_empty = F.min(F.when(empty, F.col("fold"))).over(Window.partitionBy("symbol"))
     df = df.withColumn("_first_empty", first_empty)
     df = df.where(F.col("_first_empty").isNull() | (F.col("fold") < F.col("_first_empty")))
-    return df.select("symbol", F.col("fold").cast("int").alias("fold"), "train_end",
+    return df.select("symbol", F.col("fold").cast("int").alias("fold"),
+                     F.greatest(F.col("train_end") - gap, F.lit(0)).cast("bigint").alias("train_end"),
                      F.col("train_end").alias("test_start"), "test_end", n.alias("n"))
 
 

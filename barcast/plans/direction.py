@@ -46,13 +46,8 @@ def _scale(df: DataFrame, scaler: DataFrame) -> DataFrame:
     return joined.drop(*[f"{c}_{s}" for c in FEATURES for s in ("lo", "hi")])
 
 
-def train_direction_classifier(features: DataFrame, dest: str, test_size: float = 0.2,
-                               max_iter: int = 100) -> DataFrame:
-    """Fit, evaluate and store the classifier; return test predictions.
-
-    Writes ``model`` (MLlib pipeline), ``scaler``, ``predictions`` and
-    ``confusion_matrix`` under ``dest``.
-    """
+def scaled_features(features: DataFrame, dest: str, test_size: float) -> DataFrame:
+    """Rows with ``split`` and inputs scaled by train bounds; writes ``features`` and ``scaler`` under ``dest``."""
     spark = features.sparkSession
     # the feature table feeds the scaler, every training iteration and the
     # evaluation: write it once and read it back instead of recomputing it
@@ -62,17 +57,37 @@ def train_direction_classifier(features: DataFrame, dest: str, test_size: float
     scaler = SC.fit_minmax(split.where(F.col("split") == "train"), FEATURES)
     scaler.write.mode("overwrite").parquet(f"{dest}/scaler")
     scaler = spark.read.parquet(f"{dest}/scaler")
-    scaled = _scale(split, scaler)
+    return _scale(split, scaler)
+
+
+def fit_classifier(scaled: DataFrame, inputs: list[str], max_iter: int = 100) -> PipelineModel:
+    """A logistic regression on the train rows of all symbols."""
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
     ])
-    model = pipe.fit(scaled.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double")))
-    model.write().overwrite().save(f"{dest}/model")
+    return pipe.fit(scaled.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double")))
+
+
+def predict_test(model: PipelineModel, scaled: DataFrame) -> DataFrame:
     test = model.transform(scaled.where(F.col("split") == "test"))
     preds = test.select("symbol", "date", F.col("label").cast("int").alias("label"),
                         vector_to_array("probability")[1].alias("prob_up"))
-    preds = preds.withColumn("pred", (F.col("prob_up") >= 0.5).cast("int"))
+    return preds.withColumn("pred", (F.col("prob_up") >= 0.5).cast("int"))
+
+
+def train_direction_classifier(features: DataFrame, dest: str, test_size: float = 0.2,
+                               max_iter: int = 100) -> DataFrame:
+    """Fit, evaluate and store the classifier; return test predictions.
+
+    Writes ``model`` (MLlib pipeline), ``scaler``, ``predictions`` and
+    ``confusion_matrix`` under ``dest``.
+    """
+    spark = features.sparkSession
+    scaled = scaled_features(features, dest, test_size)
+    model = fit_classifier(scaled, FEATURES, max_iter)
+    model.write().overwrite().save(f"{dest}/model")
+    preds = predict_test(model, scaled)
     preds.write.mode("overwrite").parquet(f"{dest}/predictions")
     preds = spark.read.parquet(f"{dest}/predictions")
     EV.confusion_matrix(preds.withColumn("model", F.lit("direction")), keys=("model",)) \
@@ -92,6 +107,28 @@ def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.select(F.col("n").alias("n_test"), "accuracy", "precision", "recall", "f1")
 
 
+def ablate_direction(features: DataFrame, dest: str, test_size: float = 0.2) -> DataFrame:
+    """Test accuracy of the classifier with all inputs and without each one in turn."""
+    scaled = scaled_features(features, dest, test_size)
+    runs = None
+    for left_out in ["none", *FEATURES]:
+        model = fit_classifier(scaled, [c for c in FEATURES if c != left_out])
+        preds = predict_test(model, scaled).select(F.lit(left_out).alias("left_out"), "label", "pred")
+        runs = preds if runs is None else runs.union(preds)
+    share_up = F.avg("label")
+    shares = runs.groupBy("left_out").agg(F.greatest(share_up, 1 - share_up).alias("majority_share"))
+    scores = EV.classification_metrics(runs, keys=("left_out",)).join(shares, "left_out")
+    whole = F.max(F.when(F.col("left_out") == "none", F.col("accuracy"))).over(Window.partitionBy(F.lit(0)))
+    return scores.select("left_out", F.col("n").alias("n_test"), "majority_share", "accuracy", "f1",
+                         (whole - F.col("accuracy")).alias("accuracy_loss"))
+
+
+def direction_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each input, sentiment above all, adds to next-day direction forecasts."""
+    feats = FT.direction_features(clean(spark, tables_dir), daily_scores(spark, tables_dir))
+    return ablate_direction(feats, out_dir(spark, tables_dir, "direction_ablation"))
+
+
 def next_day_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each symbol's newest clean bar with the stored classifier."""
     dest = direction_location(spark, tables_dir)

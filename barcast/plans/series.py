@@ -16,7 +16,11 @@ from barcast.operators import features as FT
 from barcast.operators import fill as FL
 from barcast.operators import resample as R
 from barcast.operators import windows as W
+from barcast.operators.adjust import adjust_bars as adjusted
+from barcast.operators.strategy import signal_returns
+from barcast.operators.ticks import resample_ticks
 from barcast.plans.common import bars, clean, current, out_dir
+from barcast.session import read_table
 from barcast.sources.store import KeyedStore
 
 CURRENT_SCHEMA = ("symbol string, date timestamp_ntz, open double, high double, low double, "
@@ -54,12 +58,12 @@ def scan_range(spark: SparkSession, tables_dir: str, symbols: list[str] | None =
     Without ``symbols`` the demo selection is QZV plus the three smallest
     other symbol names present.
     """
-    cur = current(spark, tables_dir)
+    landed = bars(spark, tables_dir)
     if symbols is None:
-        others = [r[0] for r in cur.select("symbol").where(F.col("symbol") != "QZV")
+        others = [r[0] for r in landed.select("symbol").where(F.col("symbol") != "QZV")
                   .distinct().orderBy("symbol").limit(3).collect()]
         symbols = ["QZV", *others]
-    return B.scan_range(cur, symbols, start, end).select(*B.BAR_COLUMNS)
+    return B.scan_range(B.current_bars(landed), symbols, start, end).select(*B.BAR_COLUMNS)
 
 
 def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +90,21 @@ def fill_both(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.fill_both(current(spark, tables_dir))
 
 
+def adjust_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars adjusted for splits and payouts."""
+    return adjusted(current(spark, tables_dir))
+
+
+def intraday_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday trades as 65-minute bars."""
+    return resample_ticks(read_table(spark, tables_dir, "ticks"), minutes=65)
+
+
+def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each classifier's daily calls would have earned, beside holding the share."""
+    return signal_returns(read_table(spark, tables_dir, "signals"), adjust_bars(spark, tables_dir))
+
+
 def returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.returns(clean(spark, tables_dir))
 

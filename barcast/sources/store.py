@@ -5,18 +5,20 @@ merge rewrites only the buckets its batch touches:
 
 1. reduce the batch to one row per key (greatest ordering struct);
 2. union it with the stored rows of the touched buckets and reduce again;
-3. write that result to ``<path>/_staging/<merge_id>`` (kept if a previous
-   attempt of the same merge already completed it);
+3. write that result to a folder of its own under ``<path>/_staging``;
 4. replace the touched buckets of ``data`` from the staged copy with a
    dynamic partition overwrite.
 
 A merge is idempotent: merging the same rows again, or rows older than the
-stored ones, changes nothing. A retry after a crash in step 4 replays from
-the staged copy, so no bucket is lost.
+stored ones, changes nothing. After a crash in step 4 the next merge, whatever
+its rows, first replays the staged copy, so no bucket is lost. One merge at a
+time may run on a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,55 +145,52 @@ class KeyedStore:
         """
         columns = batch.columns
         part = self.part_col
-        hashed = part == BUCKET_COL
         fields = list(batch.schema.fields)
-        if hashed:
+        if part == BUCKET_COL:
             fields.append(T.StructField(BUCKET_COL, T.IntegerType()))
         stored_schema = T.StructType(fields)
-        extra = [BUCKET_COL] if hashed else []
-        staged_path = f"{self.path}/_staging/{merge_id}"
-        created = False
-        if not path_exists(self.spark, f"{staged_path}/_SUCCESS"):
-            # the batch feeds the emptiness check, the touched partitions and
-            # the merge: keep it (memory, then disk) instead of recomputing it
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        self._finish_merges(stored_schema)
+        # the batch feeds the emptiness check, the touched partitions and the
+        # merge: keep it (memory, then disk) instead of recomputing it
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             if batch.isEmpty():
-                batch.unpersist()
-                return
-            # partitions this batch touches; the semi-join lets dynamic partition
-            # pruning skip every other partition of the stored table
-            touched = batch.select(self._bucket().alias(part)).distinct()
-            if not self.exists():
-                # nothing stored yet: no old rows can be lost, so write directly;
-                # a rerun after a crash recomputes from the batch
-                merged = (combine(None, batch).select(*columns) if combine is not None
-                          else latest_per_key(batch, self.keys, self.order))
-                if hashed:
-                    merged = merged.withColumn(BUCKET_COL, self._bucket())
-                (merged.select(*columns, *extra).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(part).parquet(self.data_path))
-                batch.unpersist()
                 return
             stored = None
             if self.exists():
+                # the semi-join lets dynamic partition pruning skip every partition without new rows
+                touched = batch.select(self._bucket().alias(part)).distinct()
                 stored = self.spark.read.schema(stored_schema).parquet(self.data_path) \
                     .join(touched, part, "left_semi").select(*columns)
             if combine is not None:
                 merged = combine(stored, batch).select(*columns)
-            elif stored is None:
-                merged = latest_per_key(batch, self.keys, self.order)
             else:
-                merged = latest_per_key(stored.unionByName(batch), self.keys, self.order)
-            if hashed:
+                merged = latest_per_key(batch if stored is None else stored.unionByName(batch), self.keys, self.order)
+            if part == BUCKET_COL:
                 merged = merged.withColumn(BUCKET_COL, self._bucket())
-            merged.select(*columns, *extra).write.mode("overwrite") \
-                .partitionBy(part).parquet(staged_path)
+            if stored is None:
+                # nothing stored yet: no old rows can be lost, so write directly
+                self._write(merged, self.data_path)
+                return
+            staged_path = f"{self.path}/_staging/{merge_id}-{uuid.uuid4().hex}"
+            self._write(merged, staged_path)
+        finally:
             batch.unpersist()
-            created = True
-        staged = self.spark.read.schema(stored_schema).parquet(staged_path)
-        (staged.select(*columns, *extra).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(self.data_path))
-        if created:
-            remove_own_path(self.spark, staged_path)
+        self._write(self.spark.read.schema(stored_schema).parquet(staged_path), self.data_path)
+        remove_own_path(self.spark, staged_path)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Replace the partitions of the table that ``rows`` touch, or write a whole staged copy, in few files each."""
+        # only a whole write leaves the _SUCCESS file by which a staged copy counts as complete
+        overwrite = "dynamic" if path == self.data_path else "static"
+        (rows.hint("rebalance", self.part_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", overwrite).partitionBy(self.part_col).parquet(path))
+
+    def _finish_merges(self, stored_schema: T.StructType) -> None:
+        """Replay merges that broke off after their staged copy was complete."""
+        for name in folder_names(self.spark, f"{self.path}/_staging"):
+            staged_path = f"{self.path}/_staging/{name}"
+            if path_exists(self.spark, f"{staged_path}/_SUCCESS") and not path_exists(self.spark, f"{staged_path}/_APPLIED"):
+                self._write(self.spark.read.schema(stored_schema).parquet(staged_path), self.data_path)
+                fs, marker = _fs(self.spark, f"{staged_path}/_APPLIED")
+                fs.create(marker).close()

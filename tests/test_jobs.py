@@ -243,3 +243,39 @@ def test_first_line_with_numbers_is_kept(spark):
     rows = [("ABC_20240101_20240105.csv", 1, None, "1", "2", "3", "4", "5"), ("ABC_20240101_20240105.csv", 2, "", "ABC", "abc", "ABC", "ABC", "ABC")]
     parsed = RB.parse_lines(spark.createDataFrame(rows, RAW)).collect()
     assert [(r.line_no, r.reason) for r in parsed] == [(1, "bad_date")]
+
+
+def test_downloads_with_many_columns_and_quoted_line_breaks(spark, scratch):
+    from barcast.sources.files import read_csv_downloads
+    # a made-up download: prices after many other columns, a note with a line break and doubled quotes
+    extra = ",".join(f"x{k}" for k in range(20))
+    with open(f"{scratch}/abc_20240101_20240105.csv", "w") as fh:
+        fh.write(f"Date,Note,{extra},High,Low,Open,Volume,Adj Close\r\n"
+                 f'2024-01-02,"one\n""two"", three",{extra},3,1,2,"1,000",2.5\r\n\r\n2024-01-03,,{extra},4,2,3,7,3.5')
+    rows = read_csv_downloads(spark, scratch).orderBy("line_no").collect()
+    assert [(r.line_no, r.date, r.close, r.high, r.volume) for r in rows] == [
+        (1, "2024-01-02", "2.5", "3", "1,000"), (3, "2024-01-03", "3.5", "4", "7")]
+
+
+def test_a_merge_that_broke_off_is_replayed(spark, scratch):
+    store = current_store(spark, f"{scratch}/cur")
+    old = current_bars(bars_df(spark, bars_rows("A", [1.0, 2.0])))
+    store.merge(old, "first")
+    # the staged copy of a merge that stopped before it reached the table
+    changed = current_bars(bars_df(spark, bars_rows("A", [5.0, 6.0], loaded_shift=9)))
+    store._write(changed.withColumn("_bucket", store._bucket()), f"{store.path}/_staging/broken")
+    store.merge(old, "second")
+    assert [r.close for r in store.read().orderBy("date").collect()] == [5.0, 6.0]
+    newer = current_bars(bars_df(spark, bars_rows("A", [7.0, 8.0], loaded_shift=20)))
+    store.merge(newer, "third")
+    store.merge(old, "fourth")
+    assert [r.close for r in store.read().orderBy("date").collect()] == [7.0, 8.0]
+
+
+def test_folds_leave_a_gap_before_the_test_range(spark):
+    from barcast.operators.splits import expanding_folds, walk_forward_folds
+    counts = spark.createDataFrame([("A", 100)], "symbol string, n long")
+    for folds in (expanding_folds, walk_forward_folds):
+        plain, apart = (folds(counts, gap=g).orderBy("fold").collect() for g in (0, 4))
+        assert [r.test_start - r.train_end for r in plain] == [0, 0, 0]
+        assert [(r.train_end, r.test_start, r.test_end) for r in apart] == [(r.train_end - 4, r.test_start, r.test_end) for r in plain]
