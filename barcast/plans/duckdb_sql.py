@@ -543,7 +543,45 @@ SELECT symbol, i - 59 AS sample, date AS origin,
   list_transform(list(close) OVER ({_W} ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), lambda v: v - close) AS y_delta
 FROM feats QUALIFY i >= 59 AND i <= n - 6"""
 
+ADJUSTED = f"""{CUR},
+fac AS (SELECT *, CASE WHEN close > 0 AND adj_close > 0 THEN adj_close / close END AS known FROM cur),
+adj AS (
+  SELECT symbol, date, open * f AS open, high * f AS high, low * f AS low,
+         coalesce(adj_close, close * f) AS close, volume, f AS factor
+  FROM (SELECT a.*, coalesce(
+          (SELECT arg_max(b.known, b.date) FROM fac b WHERE b.symbol = a.symbol AND b.date <= a.date AND b.known IS NOT NULL),
+          (SELECT arg_min(b.known, b.date) FROM fac b WHERE b.symbol = a.symbol AND b.date > a.date AND b.known IS NOT NULL), 1.0) AS f
+        FROM fac a)
+)"""
+
+ADJUSTED_BARS_SQL = f"WITH {ADJUSTED}\nSELECT * FROM adj"
+
+INTRADAY_BARS_SQL = """WITH t AS (SELECT DISTINCT tick_id, symbol, ts, price, size FROM ticks
+  WHERE price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price)),
+b AS (SELECT *, min(CAST(ts AS DATE)) OVER (PARTITION BY symbol) + INTERVAL 0 DAY AS origin FROM t),
+k AS (SELECT *, CAST(floor((epoch_us(ts) - epoch_us(origin)) / 3900000000) AS BIGINT) AS bucket FROM b)
+SELECT symbol, any_value(origin) + to_minutes(65 * bucket) AS bucket_start,
+       (list(price ORDER BY ts, tick_id))[1] AS open, max(price) AS high, min(price) AS low,
+       (list(price ORDER BY ts, tick_id))[-1] AS close, CAST(sum(coalesce(size, 0)) AS BIGINT) AS volume, count(*) AS ticks
+FROM k GROUP BY symbol, bucket"""
+
+STRATEGY_RETURNS_SQL = f"""WITH {ADJUSTED},
+p AS (SELECT symbol, CAST(date AS DATE) AS date, lead(close) OVER (PARTITION BY symbol ORDER BY date) / close AS g
+      FROM adj WHERE close > 0),
+c AS (SELECT DISTINCT s.symbol, s.model, s.date, s.prob_up, p.g FROM signals s JOIN p ON p.symbol = s.symbol AND p.date = s.date
+      WHERE p.g IS NOT NULL AND s.prob_up IS NOT NULL AND NOT isnan(s.prob_up)),
+v AS (SELECT *, exp(sum(CASE WHEN prob_up >= 0.5 THEN ln(g) ELSE 0 END) OVER (PARTITION BY symbol, model ORDER BY date)) AS v FROM c),
+d AS (SELECT *, 1 - v / greatest(1, max(v) OVER (PARTITION BY symbol, model ORDER BY date)) AS fall FROM v)
+SELECT symbol, model, count(*) AS days, count(*) FILTER (WHERE prob_up >= 0.5) AS days_held,
+       product(CASE WHEN prob_up >= 0.5 THEN g ELSE 1 END) - 1 AS strategy_return, product(g) - 1 AS hold_return,
+       max(fall) AS max_drawdown
+FROM d GROUP BY symbol, model"""
+
+
 ORACLES = {
+    "adjust_bars": ADJUSTED_BARS_SQL,
+    "intraday_resample": INTRADAY_BARS_SQL,
+    "signal_backtest": STRATEGY_RETURNS_SQL,
     "assign_folds": ASSIGNED_FOLDS_SQL,
     "delta_windows": DELTA_WINDOWS_SQL,
     "upsert_bars": CURRENT_BARS_SQL,

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("bars", "raw_bars", "sentiment", "headlines", "lexicon", "model_configs", "train_logs",
-          "forecasts", "signals")
+          "forecasts", "signals", "ticks")
 
 
 def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
