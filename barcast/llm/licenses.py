@@ -1,16 +1,19 @@
 """Licences of files, from their notices or the nearest directory above that has a licence file.
 
-Each line of a file, and a licence file as a whole, is compared with short notice templates by the cosine
-of TF-IDF vectors. Word weights come from the number of files that use each template word; words that no
-template uses weigh as much as words never seen. Files without a notice of their own inherit the licence
-of the nearest ancestor directory, found by joining directories, not files.
+Each line of a file, each run of up to ``LINES`` adjacent lines and a licence file as a whole are compared
+with notice templates by the cosine of TF-IDF vectors. Notices of different licences can differ in one word
+only, so the terms of both must agree as well: family, version, variant and "or later". Word weights come from
+the number of files that use each template word; words that no template uses weigh as much as words never
+seen. SPDX tags name their licence and need no comparison. Files without a notice of their own inherit the
+licence of the nearest ancestor directory, found by joining directories, not files.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,26 +22,113 @@ from pyspark.sql import functions as F
 
 from barcast.llm.common import settle, text_or_empty
 
-#: Usual short notices by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "The MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-]
 THRESHOLD = 0.8
+#: Most lines with words over which a notice may be wrapped.
+LINES = 8
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
-_words = re.compile(r"[^\W_]+").findall
+_words = re.compile(r"[^\W_]+(?:\.\d+)*\+?").findall
+
+
+def usual_notices() -> list[tuple[str, str]]:
+    """Usual notices, titles and standard file headers by SPDX identifier.
+
+    Words after an ellipsis are not compared; they only tell licences apart that begin alike.
+    """
+    full, short, notices = [("MIT", "MIT License"), ("MIT-0", "MIT No Attribution License"), ("ISC", "ISC License"), ("0BSD", "Zero-Clause BSD License")], [("MIT", "MIT")], []
+    for version in ("1.0", "1.1", "2.0"):
+        full += [(f"Apache-{version}", f"Apache License, Version {version}"), (f"Apache-{version}", f"Apache Software License, Version {version}")]
+        short += [(f"Apache-{version}", f"Apache {version}")]
+        full += [(f"MPL-{version}", f"Mozilla Public License, version {version}")]
+        short += [(f"MPL-{version}", f"MPL {version}")]
+    for version in ("1.0", "2.0"):
+        full += [(f"EPL-{version}", f"Eclipse Public License, version {version}")]
+        short += [(f"EPL-{version}", f"EPL {version}")]
+        notices += [(f"EPL-{version}", "This program and the accompanying materials are made available under the terms of the "
+                                       f"Eclipse Public License {version} which is available at https://www.eclipse.org/legal/epl-{version}/")]
+    full += [("BSL-1.0", "Boost Software License, Version 1.0")]
+    for clauses, word, other in ((2, "two", "Simplified"), (3, "three", "New"), (4, "four", "Original")):
+        full += [(f"BSD-{clauses}-Clause", f"{name} License") for name in (f"BSD {clauses}-Clause", f"{word}-clause BSD", f"{other} BSD")]
+        short += [(f"BSD-{clauses}-Clause", f"BSD-{clauses}-Clause")]
+    for family, name, version, date in (
+            ("GPL", "General", "1.0", "February 1989"), ("GPL", "General", "2.0", "June 1991"), ("GPL", "General", "3.0", "29 June 2007"),
+            ("LGPL", "Library General", "2.0", "June 1991"), ("LGPL", "Lesser General", "2.1", "February 1999"),
+            ("LGPL", "Lesser General", "3.0", "29 June 2007"), ("AGPL", "Affero General", "3.0", "19 November 2007")):
+        number, gnu = version.removesuffix(".0"), f"GNU {name} Public License"
+        notices += [(f"{family}-{version}", f"{gnu} Version {number}, {date}")]
+        for ending, later, of_header in (("", "", f"{gnu} version {number} as published by the Free Software Foundation"),
+                                         ("", "", f"{gnu} as published by the Free Software Foundation, version {number} of the License"),
+                                         ("-or-later", " or later", f"{gnu} as published by the Free Software Foundation, either version {number} "
+                                                                    "of the License, or (at your option) any later version")):
+            spdx = f"{family}-{version}{ending}"
+            full += [(spdx, f"{gnu}, version {number}{later}")]
+            short += [(spdx, f"{family} {version}{later}"), (spdx, f"{family}v{number}{later}"), (spdx, f"{family} version {number}{later}")]
+            notices += [(spdx, f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the {of_header}")
+                        for thing in ("program", "library")]
+        short += [(f"{family}-{version}-or-later", f"{family}v{number}+")]
+    for kind, name in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"),
+                       ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
+        for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            spdx = f"CC-{kind}-{version}"
+            full += [(spdx, f"Creative Commons Attribution{name} {version} {scope} License"), (spdx, f"Creative Commons Attribution{name} {version} License")]
+            short += [(spdx, f"CC {kind} {version}")]
+            notices += [(spdx, f"https://creativecommons.org/licenses/{kind.lower()}/{version}/"), (spdx, f"Attribution{name} {version} {scope}")]
+    short += [("CC0-1.0", "CC0 1.0 Universal"), ("CC0-1.0", "CC0 1.0")]
+    notices += [(spdx, phrase.format(name)) for spdx, name in full for phrase in (
+        "The {}", "Licensed under the {}", "Released under the {}", "Distributed under the {}", "This work is licensed under the {}",
+        "This file is subject to the terms of the {}", "This project is licensed under the {} - see the LICENSE file for details")]
+    notices += [(spdx, phrase.format(name)) for spdx, name in short for phrase in (
+        "License: {}", "Licensed under {}", "Released under the {} license", "This project is licensed under the {} license")]
+    return notices + [
+        ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                    "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/"),
+        *[(f"BSD-{clauses}-Clause", f"Redistribution and use in source and binary forms, with or without modification, are permitted{more}{later}")
+          for clauses, later in ((2, ""), (3, "… endorse or promote products"), (4, "… all advertising materials"))
+          for more in ("", " provided that the following conditions are met")],
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies"),
+        ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain")]
+
+
+_BSD_TEXT = r"redistribution\ and\ use\ in\ source\ and\ binary\ forms"
+#: What tells licences apart, in texts reduced to lower-case words with single spaces.
+_TERMS = re.compile(rf"""
+    (?P<lgpl>\b(?:lgpl|(?:lesser|library)\ (?:gpl|general\ public))) | (?P<agpl>\b(?:agpl|affero\ (?:gpl|general\ public)))
+    | (?P<gpl>\b(?:gpl|general\ public\ licen[cs]e))
+    | (?P<apache>\bapache\b) | (?P<mpl>\b(?:mpl\b|mozilla\ public)) | (?P<epl>\b(?:epl\b|eclipse\ public)) | (?P<boost>\bboost\ software\ licen[cs]e)
+    | (?P<mit0>\b(?:licen[cs]ed?\ (?:under\ )?(?:the\ )?)?mit\ (?:no\ attribution|0\b)) | (?P<mit>\bmit\ licen[cs]e|\blicen[cs]ed?\ (?:under\ )?(?:the\ )?mit\b|\breleased\ under\ (?:the\ )?mit\b
+        |\bpermission\ is\ hereby\ granted\ free\ of\ charge\ to\ any\ person\ obtaining)
+    | (?P<bsd4>\b(?:bsd\ 4\ clause|(?:4|four)\ clause\ bsd|original\ bsd|{_BSD_TEXT}(?=.{{0,1500}}\ all\ advertising\ materials)))
+    | (?P<bsd3>\b(?:bsd\ 3\ clause|(?:3|three)\ clause\ bsd|(?:new|modified|revised)\ bsd|{_BSD_TEXT}(?=.{{0,1500}}\ endorse\ or\ promote)))
+    | (?P<bsd2>\b(?:bsd\ 2\ clause|(?:2|two)\ clause\ bsd|(?:simplified|freebsd)\ (?:bsd|licen[cs]e)|{_BSD_TEXT}))
+    | (?P<bsd0>\b(?:0bsd|(?:0|zero)\ clause\ bsd|for\ any\ purpose\ with\ or\ without\ fee\ is\ hereby\ granted(?!\ provided)))
+    | (?P<isc>\b(?:isc\ licen[cs]e|for\ any\ purpose\ with\ or\ without\ fee\ is\ hereby\ granted))
+    | (?P<unlicense>\bfree\ and\ unencumbered\ software) | (?P<cc0>\bcc0\b)
+    | \b(?:(?:cc|creative\ ?commons(?:\ org\ licenses)?)\ (?:by|attribution)|attribution)(?P<cc>(?:\ (?:nc|sa|nd|non\ ?commercial|share\ ?alike|no\ ?deriv\w*))*)\b
+    """, re.VERBOSE)
+_VERSION = re.compile(r"\b(?:version|v|licen[cs]es?|[al]?gpl|[em]pl|apache|cc0|by|nc|sa|nd|attribution|(?:share ?)?alike|(?:non ?)?commercial|no ?deriv\w*) ?v?"
+                      r"(\d(?:\.\d+)*)(?![\w.])(\+|(?: only)?(?: of the licen[cs]e)?(?: or)?(?: at your option)?(?: any)? (?:later|newer)\b)?")
+_UNVERSIONED = {"mit", "mit0", "bsd0", "bsd2", "bsd3", "bsd4", "isc", "unlicense"}
+#: Words of which every term of a notice holds one, apart from those with "gpl".
+_FAMILIES = {"general", "apache", "mpl", "mozilla", "epl", "eclipse", "boost", "license", "licence", "licensed", "licenced", "released", "permission",
+             "bsd", "0bsd", "redistribution", "fee", "unencumbered", "cc0", "cc", "creative", "creativecommons", "attribution"}
+_SPDX_NAME = r"(?:\([ \t]*)*\w+(?:[.:-]\w+)*\+?(?:[ \t]*\))*"
+_spdx_tags = re.compile(rf"SPDX-License-Identifier:[ \t]*(?!NONE\b|NOASSERTION\b)({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH|and|or|with)[ \t]+{_SPDX_NAME})*)").findall
+
+
+def find_terms(text: str) -> list[tuple[int, int, set[str]]]:
+    """Where a text of single-spaced lower-case words names a licence family, variant or version: start, end, terms."""
+    found = []
+    for m in _TERMS.finditer(text):
+        variant = m["cc"] or ""
+        found.append((*m.span(), {m.lastgroup, *(name for name, words in (("nc", "nc|commercial"), ("sa", "sa|alike"), ("nd", "nd|deriv")) if re.search(words, variant))}))
+    if any(not terms <= _UNVERSIONED for *_, terms in found):
+        found += [(*m.span(), {m[1].removesuffix(".0"), *(["later"] if m[2] else [])}) for m in _VERSION.finditer(text)]
+    return found
 
 
 def weigh(words: list[str], idf: dict[str, float], unseen: float) -> dict[str, float]:
@@ -49,27 +139,49 @@ def weigh(words: list[str], idf: dict[str, float], unseen: float) -> dict[str, f
 
 
 class NoticeMatcher:
-    """Finds the template nearest to a notice."""
+    """Finds the notice in a text that is nearest to a template."""
 
     def __init__(self, templates: list[tuple[str, str]], idf: dict[str, float], unseen: float, threshold: float):
         self.idf, self.unseen, self.threshold = idf, unseen, threshold
-        self.templates = [(name, weigh(_words(text.lower()), idf, unseen)) for name, text in templates]
-        self.telling: set[str] = set()
-        for _, vector in self.templates:
-            # light words that cannot reach the threshold together need no look of their own
-            light = 0.0
-            for word, weight in sorted(vector.items(), key=lambda x: x[1]):
-                light += weight * weight
-                if math.sqrt(light) >= threshold:
-                    self.telling.add(word)
-
-    def best(self, notice: str) -> tuple[float, str] | None:
-        words = _words(notice.lower())
-        if self.telling.isdisjoint(words):
+        self.templates = defaultdict(list)
+        for name, text in templates:
+            terms = frozenset().union(*(terms for *_, terms in find_terms(" ".join(_words(text.lower())))))
+            self.templates[terms].append((name, weigh(_words(text.split("…")[0].lower()), idf, unseen)))
+
+    def compare(self, words: list[str], terms: frozenset[str]) -> tuple[float, str] | None:
+        if terms not in self.templates:
             return None
         vector = weigh(words, self.idf, self.unseen)
-        score, name = max((sum(w * vector.get(t, 0.0) for t, w in template.items()), name) for name, template in self.templates)
-        return (min(score, 1.0), name) if score >= self.threshold else None
+        score, name = max((sum(w * vector.get(t, 0.0) for t, w in template.items()), name) for name, template in self.templates[terms])
+        return (min(round(score, 12), 1.0), name) if score >= self.threshold else None
+
+    def best(self, text: str, whole: bool) -> tuple[float, str] | None:
+        """Score and licence of the best notice, the first of equals; with ``whole``, the text as a whole is one too."""
+        if tags := list(dict.fromkeys(_spdx_tags(text))):
+            return 1.0, tags[0] if len(tags) == 1 else " AND ".join(f"({t})" if " or " in t.lower() else t for t in tags)
+        lines = [words for words in map(_words, text.lower().split("\n")) if words]
+        if frozenset() not in self.templates and all(map(_FAMILIES.isdisjoint, lines)) and "gpl" not in text.lower():
+            return None
+        starts, at = [], 0
+        for words in lines:
+            starts.append(at)
+            at += sum(map(len, words)) + len(words)
+        terms = [frozenset()] * len(lines)
+        for start, end, found in find_terms(" ".join(map(" ".join, lines))):
+            for i in range(bisect_right(starts, start) - 1, bisect_right(starts, end - 1)):
+                terms[i] |= found
+        best = None
+        for first in range(len(lines)):
+            words, named = [], frozenset()
+            for i in range(first, min(first + LINES, len(lines))):
+                words, named = words + lines[i], named | terms[i]
+                found = self.compare(words, named)
+                if found and (best is None or found[0] > best[0]):
+                    best = found
+            if best and best[0] == 1.0:
+                return best
+        found = self.compare([w for words in lines for w in words], frozenset().union(*terms)) if whole else None
+        return found if found and (best is None or found[0] > best[0]) else best
 
 
 def word_frequencies(files: DataFrame, words: set[str]) -> tuple[dict[str, int], int]:
@@ -90,12 +202,13 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
                   templates: list[tuple[str, str]] | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """One row per file: ``path, license, score, found_in, from_directory``.
 
-    ``found_in`` is ``notice`` for a file's own notice (the best-matching line; ties go to the last name in
-    order), ``directory`` for an inherited licence with the directory it comes from, or null if there is none.
+    ``found_in`` is ``notice`` for a file's own notice (SPDX tags, else the best match; ties go to the first in the
+    file), ``directory`` for an inherited licence with the directory it comes from, or null if there is none.
+    A notice that leaves out the version of a licence with several versions does not count.
     Of several licence files in a directory, the best match counts. Null and empty texts have no notice,
     null paths no directory. Repeated rows are each reported; other columns are ignored.
     """
-    templates = templates or TEMPLATES
+    templates = templates or usual_notices()
     rows = files.select(F.col(path_col).alias("path"), text_or_empty(text_col).alias("text"), F.coalesce(F.col(path_col).rlike(LICENSE_FILE), F.lit(False)).alias("is_license"))
     counts, total = word_frequencies(rows, {w for _, t in templates for w in _words(t.lower())})
     unseen = math.log(1 + total) + 1
@@ -103,11 +216,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text, is_license in zip(batch.column(1), batch.column(2).to_pylist()):
-                text = text.as_py()
-                notices = text.split("\n") + ([text] if is_license else [])
-                found.append(max(filter(None, map(matcher.best, notices)), default=(None, None)))
+            found = [matcher.best(text.as_py(), is_license) or (None, None) for text, is_license in zip(batch.column(1), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([f[1] for f in found], pa.string()),
                                               pa.array([f[0] for f in found], pa.float64())], ["path", "is_license", "license", "score"])
 

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from barcast.llm import language_id, subword
+from barcast.llm import language_id, licenses, subword
 from barcast.llm.licenses import scan_licenses
 from barcast.session import read_table
 
@@ -84,3 +84,36 @@ def test_licenses(spark):
     assert {("a/b/c/x.txt", "CC-BY-NC-4.0", "directory", "a/b"), ("a/y.txt", "Apache-2.0", "notice", None), ("a/LICENSE", "MIT", "notice", None),
             ("q/z.txt", None, None, None), (None, None, None, None), ("COPYING", None, None, None)} <= set(got)
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice."""
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("GNU General Public License, version 2", "GPL-2.0"), ("CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Licensed under the GNU General Public License", None),
+    (GPL_HEADER, "GPL-3.0-or-later"), (GPL_HEADER.replace("version 3", "version 2"), "GPL-2.0-or-later"),
+    (GPL_HEADER.replace("GNU General", "GNU Affero\n# General"), "AGPL-3.0-or-later"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + GPL_HEADER, "GPL-3.0"),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+     " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", "MPL-2.0"),
+    (BSD_TEXT, "BSD-2-Clause"), (BSD_TEXT + "\n3. Neither name may be used to endorse or promote products", "BSD-3-Clause"),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", "(GPL-2.0-only OR MIT)"),
+    ("# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: Apache-2.0 OR ISC", "MIT AND (Apache-2.0 OR ISC)")])
+def test_notices_of_similar_licenses(text, expected):
+    matcher = licenses.NoticeMatcher(licenses.usual_notices(), {}, 1.0, licenses.THRESHOLD)
+    assert (matcher.best(f"code\n{text}\ncode", False) or (0, None))[1] == expected
+
+
+def test_every_usual_notice_names_its_license():
+    notices = licenses.usual_notices()
+    matcher = licenses.NoticeMatcher(notices, {}, 1.0, licenses.THRESHOLD)
+    assert all(matcher.best(text.replace("…", "\n"), False)[1] == name for name, text in notices)
+    own = licenses.NoticeMatcher([("Own", "Property of the makers of this library")], {}, 1.0, licenses.THRESHOLD)
+    assert own.best("a\nproperty of the makers\nof this library", False) == (1.0, "Own")
