@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RATIO = 0.1
-MIN_PAGES = 10
+#: Fewer pages do not prove that a site repeats a line: two may be copies of one page. Decides only below 20 pages.
+MIN_PAGES = 3
 
 
 def boilerplate_lines(docs: DataFrame, text_col: str, site_col: str,

@@ -134,6 +134,13 @@ def test_boilerplate(spark):
     got = {r.doc_id: (r.text, r.dropped, r["count"]) for r in
            drop_boilerplate(spark.createDataFrame(rows, DOCS), ratio=0.2, dropped_col="dropped").collect()}
     assert got[4] == ("story 4\n\nend 4", 1, 4)          # on every page of the site
-    assert got[200] == ("Menu\nother", 0, 1)              # too few pages to tell
+    assert got[200] == ("", 2, 1)                         # on every page of a small site
     assert got[300] == ("Menu", 0, 1) and got[301] == (None, 0, 1)
     assert len(got) == len(rows)
+
+
+@pytest.mark.parametrize("pages, holding, dropped", [(2, 2, 0), (3, 3, 1), (9, 3, 1), (9, 2, 0), (50, 6, 1), (50, 5, 0), (200, 21, 1), (200, 20, 0)])
+def test_the_share_of_pages_decides_at_every_size(spark, pages, holding, dropped):
+    rows = [(i, f"story {i}" + "\nMenu" * (i < holding), "a", 1) for i in range(pages)]
+    got = drop_boilerplate(spark.createDataFrame(rows, DOCS), dropped_col="dropped").collect()
+    assert sum(r.dropped for r in got) == dropped * holding
