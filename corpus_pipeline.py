@@ -20,10 +20,11 @@ from barcast.session import checkpoint_root, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in a language; those without any letter go. The others get the language found, where they have none."""
-    found = language_id.identify(docs, language_id.train(docs), lang_col="__lang", score_col="__score")
+    """Drop documents without any letter. The others get the language found, where they have none: ``und`` if no document has a label to learn from."""
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(lettered, language_id.train(docs), lang_col="__lang", score_col="__score")
     lang = F.coalesce("lang", "__lang").alias("lang")
-    return found.where(F.col("__lang") != language_id.UNDETERMINED).select(*[lang if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
+    return found.select(*[lang if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+import corpus_pipeline
 from barcast.llm import language_id, licenses, subword
 from barcast.llm.licenses import scan_licenses
 from barcast.session import read_table
@@ -67,6 +68,13 @@ def test_odd_rows_have_no_language(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(docs.limit(0))).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("label, expected", [(None, "und"), ("en", "en")])
+def test_corpus_keeps_texts_with_or_without_labels(spark, label, expected):
+    rows = [(1, "the and of that", label), (2, "日本語", None), (3, None, None), (4, "", None), (5, "12 !?", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {(1, rows[0][1], expected), (2, rows[1][1], expected)}
+
+
 def test_ngrams_of_pieces(monkeypatch):
     text = "Straße überall, " * 20
     whole = next(language_id.ngram_counts([text]))
