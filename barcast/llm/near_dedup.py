@@ -30,7 +30,7 @@ from barcast.llm.components import connected_components
 
 WORDS = 5
 HASHES, BANDS, BATCH = 128, 32, 32
-MISS = 1e-4
+MISS = 1e-7
 PIVOT_ROUNDS = 2
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -1,6 +1,7 @@
 """Exact copies, repeated passages, near duplicates and boilerplate lines against brute force."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -122,6 +123,21 @@ def test_near_duplicates(spark, texts, monkeypatch, pivot_rounds):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def screened_out(similarity, bounds):
+    """Probability that a pair of this similarity fails at any of the batch ends."""
+    alive, lost = np.ones(1), 0.0
+    batch = np.array([math.comb(near_dedup.BATCH, m) * similarity**m * (1 - similarity)**(near_dedup.BATCH - m) for m in range(near_dedup.BATCH + 1)])
+    for least in bounds:
+        alive = np.convolve(alive, batch)
+        lost += alive[:least].sum()
+        alive[:least] = 0
+    return lost
+
+
+def test_screening_hardly_loses_a_link():
+    assert screened_out(0.75, near_dedup.least_matches(0.75)) < 1e-6
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(129, 50), (7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
