@@ -8,16 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm import language_id, pivot_search, subword, warc
+from barcast.llm import byte_bpe, language_id, pivot_search, subword, token_alignment, warc
+from barcast.llm.common import TableFolder
 from barcast.llm.exact_dedup import exact_dedup
 from barcast.llm.line_dedup import drop_boilerplate
+from barcast.llm.merkle import merkle_proofs
 from barcast.llm.mixing import mix_sources
 from barcast.llm.near_dedup import near_duplicates
 from barcast.llm.suffix_dedup import remove_repeats
 from barcast.session import checkpoint_root, read_table
 
-#: File of the shipped public vocabulary, in the folder that TOKENIZER_DIR names.
-PIECE_MODEL = "piece_bpe_32k.model"
+#: Files of the public vocabularies, in the folder that TOKENIZER_DIR names.
+PIECE_MODEL, BPE_MODEL, BPE_RANKS = "piece_bpe_32k.model", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,8 +79,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def vocabulary(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return vocabulary(PIECE_MODEL, folder)
 
 
 def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,3 +94,28 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     decoded = subword.decode(subword.encode(docs, model), model, text_col="decoded")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The proof of every document in a hash tree of the corpus, and whether a copy with some texts in lower case passes it."""
+    docs = read_table(spark, sf_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.when(altered, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    return merkle_proofs(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common their linked tokens are in the corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, sf_dir, "documents"), vocabulary(BPE_MODEL), vocabulary(PIECE_MODEL))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups", groups), TableFolder(spark))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level tokens of every document and what they decode to, as digests."""
+    ranks = vocabulary(BPE_RANKS)
+    tokens = byte_bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    decoded = byte_bpe.decode(tokens, ranks).withColumn("decoded", F.sha2("decoded", 256))
+    return byte_bpe.ids_digest(decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))).select(
+        "doc_id", "n_tokens", "ids_sha256", F.col("decoded").alias("decoded_sha256"))
