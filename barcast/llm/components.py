@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.common import settle
+from barcast.llm.common import TableFolder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tables: TableFolder) -> DataFrame:
     """``links`` has ``a`` and ``b``; returns ``id, component`` (smallest identifier reachable).
 
     Each round hangs every node's larger neighbours on its smallest neighbour, then does the same for the
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     distributed table throughout, and only a count and a checksum reach the driver. Nodes without a link
     to another node do not appear.
     """
-    edges = settle(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    edges = tables.keep("edges", links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     seen = None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -29,4 +29,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = settle(small.union(low).toDF("u", "v").distinct())
+        edges = tables.keep("edges", small.union(low).toDF("u", "v").distinct())

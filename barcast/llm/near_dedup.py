@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.common import settle, slices
+from barcast.llm.common import TableFolder, slices
 from barcast.llm.components import connected_components
 
 WORDS = 5
@@ -136,7 +136,7 @@ def _confirm(threshold: float):
     return run
 
 
-def confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, threshold: float, tables: TableFolder) -> DataFrame:
     """The pairs ``a, b`` whose sets reach ``threshold``: screened by signatures, then checked in full."""
     kind = pairs.select("a", "b").schema
 
@@ -146,7 +146,7 @@ def confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, threshol
         return rows.select("a", "b", f"{column}_a", f"{column}_b")
 
     screened = beside(signatures, pairs, "signature").mapInArrow(_screen(threshold), kind)
-    return beside(sets, settle(screened), "shingles").mapInArrow(_confirm(threshold), kind)
+    return beside(sets, tables.keep("screened", screened), "shingles").mapInArrow(_confirm(threshold), kind)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.75) -> DataFrame:
@@ -158,24 +158,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     whole = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = whole.schema["id"].dataType.simpleString()
-    sketches = settle(whole.mapInArrow(_sketch, f"id {kind}, n_shingles long, set_hash binary, signature binary, bands array<long>"))
+    tables = TableFolder(docs.sparkSession)
+    sketches = tables.keep("sketches", whole.mapInArrow(_sketch, f"id {kind}, n_shingles long, set_hash binary, signature binary, bands array<long>"))
     copies = (sketches.where("set_hash is not null").groupBy("set_hash")
               .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    same = settle(sketches.select("id", "n_shingles", "set_hash").join(copies, "set_hash", "left")
+    same = tables.keep("same", sketches.select("id", "n_shingles", "set_hash").join(copies, "set_hash", "left")
                   .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id")))
 
     texts = (sketches.where("set_hash is not null").join(copies, "set_hash", "left")
              .where("first_id is null or first_id = id").select("id", "signature", "bands"))
     keys = texts.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = settle(keys.join(shared, "key").select("id", "key").distinct())
-    candidates = settle(members.select("id").distinct())
-    signatures = settle(sketches.select("id", "signature").join(candidates, "id").dropDuplicates(["id"]))
-    sets = settle(whole.join(candidates, "id").mapInArrow(_pack, f"id {kind}, shingles binary").dropDuplicates(["id"]))
+    members = tables.keep("members", keys.join(shared, "key").select("id", "key").distinct())
+    candidates = tables.keep("candidates", members.select("id").distinct())
+    signatures = tables.keep("signatures", sketches.select("id", "signature").join(candidates, "id").dropDuplicates(["id"]))
+    tables.drop("sketches")
+    sets = tables.keep("sets", whole.join(candidates, "id").mapInArrow(_pack, f"id {kind}, shingles binary").dropDuplicates(["id"]))
 
     labels, links = candidates.withColumn("label", F.col("id")), None
     for turn in range(PIVOT_ROUNDS + 1):
-        labelled = settle(members.join(labels, "id"))
+        labelled = tables.keep("labelled", members.join(labels, "id"))
         mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                             F.min(F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("place"), "id", "label")).alias("pivot"))
         mixed = mixed.where("low <> high").select("key", F.col("pivot.id").alias("pivot"), F.col("pivot.label").alias("pivot_label"))
@@ -186,12 +188,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .groupBy("id").agg(F.max_by("pivot", F.struct("bands", "pivot")).alias("pivot"))
                      .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
         else:
-            pairs = cross_pairs(open_members.select("id", "label").distinct(), sets, threshold)
-        found = confirmed(pairs, signatures, sets, threshold)
-        links = settle(found if links is None else links.union(found))
-        merged = connected_components(links)
-        labels = settle(candidates.join(merged, "id", "left").select("id", F.coalesce("component", "id").alias("label")))
+            pairs = cross_pairs(open_members.select("id", "label").distinct(), sets, threshold, tables)
+        found = confirmed(pairs, signatures, sets, threshold, tables)
+        links = tables.keep("links", found if links is None else links.union(found))
+        merged = connected_components(links, tables)
+        labels = tables.keep("labels", candidates.join(merged, "id", "left").select("id", F.coalesce("component", "id").alias("label")))
 
+    tables.drop(*[name for name in tables.places if name not in ("same", "labels")])
     return (same.join(labels.where("label <> id").withColumnRenamed("id", "first_id"), "first_id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("label", "first_id").alias("component_id"))
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
@@ -208,7 +211,7 @@ def _explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["id", "label", "size", "shingle"])
 
 
-def cross_pairs(remaining: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def cross_pairs(remaining: DataFrame, sets: DataFrame, threshold: float, tables: TableFolder) -> DataFrame:
     """Distinct pairs ``a, b`` of documents in different components that may reach ``threshold``.
 
     Documents that quote one passage share band buckets without being similar. So the rarest shingles
@@ -217,11 +220,11 @@ def cross_pairs(remaining: DataFrame, sets: DataFrame, threshold: float) -> Data
     documents quote is never among the rarest unless it makes up most of a text.
     """
     kind = remaining.schema["id"].dataType.simpleString()
-    shingles = settle(remaining.join(sets, "id").select("id", "label", "shingles")
+    shingles = tables.keep("shingles", remaining.join(sets, "id").select("id", "label", "shingles")
                       .mapInArrow(_explode_sets, f"id {kind}, label {kind}, size long, shingle long"))
     shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("n").asc_nulls_first(), "shingle"))
-    rarest = settle(shingles.join(shared, "shingle", "left").withColumn("place", place)
+    rarest = tables.keep("rarest", shingles.join(shared, "shingle", "left").withColumn("place", place)
                     .where(F.col("place") <= F.col("size") - F.ceil(threshold * F.col("size")) + 1)
                     .where("n is not null").select("id", "label", "shingle", "size", (F.col("size") - F.col("place") + 1).alias("left")))
     a, b = (rarest.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "size", "left")]) for side in "ab")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from barcast.llm import near_dedup, suffix_dedup
+from barcast.llm.common import TableFolder
 from barcast.llm.components import connected_components
 from barcast.llm.exact_dedup import exact_dedup
 from barcast.llm.line_dedup import drop_boilerplate
@@ -140,7 +141,7 @@ def test_screening_hardly_loses_a_link():
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(129, 50), (7, 7)]
-    got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long"), TableFolder(spark)).collect()}
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 50 for i in [50, *range(100, 130)]}}
 
 
