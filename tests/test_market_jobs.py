@@ -10,7 +10,7 @@ import pytest
 from barcast.operators.adjust import adjust_bars
 from barcast.operators.strategy import signal_returns
 from barcast.operators.ticks import resample_ticks
-from barcast.plans import forecasting, samples, updates
+from barcast.plans import forecasting, one_step, samples, updates
 from barcast.plans.direction import ablate_direction
 from barcast.plans.pooled import pooled_backtest_of
 from helpers import bars_df, bars_rows, day
@@ -112,10 +112,10 @@ def test_importance_ranks_every_feature(spark, tables):
 
 
 def test_holdout_ranks_and_model_versions_are_stable(spark, tables):
-    first = forecasting.holdout_experiments(spark, tables).orderBy("symbol", "rank").collect()
-    again = forecasting.holdout_experiments(spark, tables).orderBy("symbol", "rank").collect()
+    first = one_step.holdout_experiments(spark, tables).orderBy("symbol", "rank").collect()
+    again = one_step.holdout_experiments(spark, tables).orderBy("symbol", "rank").collect()
     assert first and first == again
-    one_step = forecasting.one_step_forecast(spark, tables).collect()
-    assert {r.symbol: r.n_test for r in one_step} == {r.symbol: r.n_test for r in first}
+    single = one_step.one_step_forecast(spark, tables).collect()
+    assert {r.symbol: r.n_test for r in single} == {r.symbol: r.n_test for r in first}
     versions = updates.update_model(spark, tables).orderBy("symbol").collect()
     assert versions and versions == updates.update_model(spark, tables).orderBy("symbol").collect()
