@@ -1,16 +1,16 @@
 """Next-day direction: a classifier pooled across symbols, stored and reused.
 
 Features (close, ret1, sma5, sma10, sentiment) are min-max scaled per symbol
-with bounds from that symbol's train rows only; one MLlib logistic
-regression is fitted on all symbols' train rows. MLlib trains on the
-executors with tree-aggregated gradients, so the training set never
-passes through the driver.
+with bounds from that symbol's train rows only; one MLlib classifier, a
+logistic regression or a network with hidden layers, is fitted on all
+symbols' train rows. MLlib trains on the executors with tree-aggregated
+gradients, so the training set never passes through the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
@@ -60,12 +60,12 @@ def scaled_features(features: DataFrame, dest: str, test_size: float) -> DataFra
     return _scale(split, scaler)
 
 
-def fit_classifier(scaled: DataFrame, inputs: list[str], max_iter: int = 100) -> PipelineModel:
-    """A logistic regression on the train rows of all symbols."""
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
-    ])
+def fit_classifier(scaled: DataFrame, inputs: list[str], max_iter: int = 100, hidden: tuple[int, ...] = ()) -> PipelineModel:
+    """A logistic regression on the train rows of all symbols, or a network if ``hidden`` names layer sizes."""
+    columns = {"featuresCol": "features", "labelCol": "label", "maxIter": max_iter}
+    classifier = (MultilayerPerceptronClassifier(layers=[len(inputs), *hidden, 2], seed=7, **columns) if hidden
+                  else LogisticRegression(**columns))
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), classifier])
     return pipe.fit(scaled.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double")))
 
 
@@ -77,7 +77,7 @@ def predict_test(model: PipelineModel, scaled: DataFrame) -> DataFrame:
 
 
 def train_direction_classifier(features: DataFrame, dest: str, test_size: float = 0.2,
-                               max_iter: int = 100) -> DataFrame:
+                               max_iter: int = 100, hidden: tuple[int, ...] = ()) -> DataFrame:
     """Fit, evaluate and store the classifier; return test predictions.
 
     Writes ``model`` (MLlib pipeline), ``scaler``, ``predictions`` and
@@ -85,7 +85,7 @@ def train_direction_classifier(features: DataFrame, dest: str, test_size: float
     """
     spark = features.sparkSession
     scaled = scaled_features(features, dest, test_size)
-    model = fit_classifier(scaled, FEATURES, max_iter)
+    model = fit_classifier(scaled, FEATURES, max_iter, hidden)
     model.write().overwrite().save(f"{dest}/model")
     preds = predict_test(model, scaled)
     preds.write.mode("overwrite").parquet(f"{dest}/predictions")
@@ -99,10 +99,10 @@ def direction_location(spark: SparkSession, tables_dir: str) -> str:
     return out_dir(spark, tables_dir, "direction_classifier")
 
 
-def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on each symbol's older 80%, evaluate on its newest 20%, pooled."""
+def direction_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = ()) -> DataFrame:
+    """Train on each symbol's older 80%, evaluate on its newest 20%, pooled; ``hidden`` layer sizes make it a network."""
     feats = FT.direction_features(clean(spark, tables_dir), daily_scores(spark, tables_dir))
-    preds = train_direction_classifier(feats, direction_location(spark, tables_dir))
+    preds = train_direction_classifier(feats, direction_location(spark, tables_dir), hidden=hidden)
     metrics = EV.classification_metrics(preds, keys=())
     return metrics.select(F.col("n").alias("n_test"), "accuracy", "precision", "recall", "f1")
 
@@ -129,22 +129,32 @@ def direction_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ablate_direction(feats, out_dir(spark, tables_dir, "direction_ablation"))
 
 
+def bar_features(cl: DataFrame, scores: DataFrame) -> DataFrame:
+    """The classifier's inputs for every clean bar, the newest one included; a day without a score counts as 0."""
+    feats = cl.select("symbol", "date", "i", "n", "close", FT.ret1_col().alias("ret1"),
+                      FT.sma_col(5).alias("sma5"), FT.sma_col(10).alias("sma10"))
+    return FT.join_sentiment(feats, scores)
+
+
+def call_next_day(cl: DataFrame, scores: DataFrame, model: PipelineModel, scaler: DataFrame) -> DataFrame:
+    """Rise or fall after each symbol's newest clean bar, for symbols with ten bars or more.
+
+    A symbol that the stored ``scaler`` doesn't know, since it was listed after training, is scaled by the
+    bounds of its own bars.
+    """
+    feats = bar_features(cl.where(F.col("n") >= MIN_BARS), scores).fillna({"ret1": 0.0})
+    bounds = scaler.unionByName(SC.fit_minmax(feats.join(scaler, "symbol", "left_anti"), FEATURES))
+    last = feats.where(F.col("i") == F.col("n") - 1)
+    scored = model.transform(_scale(last.withColumn("_close", F.col("close")), bounds))
+    up = vector_to_array("probability")[1].alias("prob_up")
+    return scored.select("symbol", "date", F.col("_close").alias("close"), up).select(
+        "*", EV.trend_call(F.col("prob_up")).alias("trend"), EV.implied_close(F.col("close"), F.col("prob_up")).alias("next_close_est"))
+
+
 def next_day_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each symbol's newest clean bar with the stored classifier."""
     dest = direction_location(spark, tables_dir)
     if not path_exists(spark, f"{dest}/model/metadata"):
         direction_classifier(spark, tables_dir).count()
-    model = PipelineModel.load(f"{dest}/model")
-    scaler = spark.read.parquet(f"{dest}/scaler")
-    cl = clean(spark, tables_dir)
-    feats = cl.select("symbol", "date", "i", "n", "close", FT.ret1_col().alias("ret1"),
-                      FT.sma_col(5).alias("sma5"), FT.sma_col(10).alias("sma10"))
-    last = feats.where((F.col("i") == F.col("n") - 1) & (F.col("n") >= MIN_BARS))
-    last = FT.join_sentiment(last, daily_scores(spark, tables_dir))
-    raw_close = last.select("symbol", F.col("close").alias("_close"))
-    scored = model.transform(_scale(last.fillna({"ret1": 0.0}), scaler))
-    out = scored.select("symbol", "date", vector_to_array("probability")[1].alias("prob_up")) \
-        .join(raw_close, "symbol")
-    return out.select("symbol", "date", F.col("_close").alias("close"), "prob_up",
-                      EV.trend_call(F.col("prob_up")).alias("trend"),
-                      EV.implied_close(F.col("_close"), F.col("prob_up")).alias("next_close_est"))
+    return call_next_day(clean(spark, tables_dir), daily_scores(spark, tables_dir), PipelineModel.load(f"{dest}/model"),
+                         spark.read.parquet(f"{dest}/scaler"))
