@@ -11,7 +11,7 @@ from barcast.operators.bars import current_bars
 from barcast.operators.training_logs import loss_curves
 from barcast.plans.one_step import compare_configs, train_networks
 from barcast.plans.samples import filled_close_series
-from tests.helpers import bars_df, bars_rows
+from helpers import bars_df, bars_rows
 
 
 def series_of(spark, closes: dict):
