@@ -1,9 +1,9 @@
-"""Exact de-duplication by merging sorted digest runs up a tree.
+"""Exact de-duplication by merging runs of digests up a tree.
 
 Rows are dealt to runs by a hash of their identifier. Each run holds one entry per digest with the
 smallest identifier and the number of rows; level by level, ``fan_in`` runs merge into one, so a text
 with millions of copies never meets in one task: every level sees at most one entry per run and digest.
-Everything is built-in DataFrame functions.
+Merging is a hash aggregate at each level, which spares the runs a sort. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ def share_budget(children: DataFrame, parents: list[str], name: str) -> DataFram
     onward = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     rate = (F.col("parent_budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0))) / F.sum("weight").over(onward)
     family = Window.partitionBy(*parents or [F.lit(0)])
-    return (children.where("weight > 0").withColumn("rate", rate)
+    return (children.withColumn("rate", rate)
             .withColumn("full", F.col("capacity") <= F.col("rate") * F.col("weight"))
             .withColumn("rest", F.min(F.when(~F.col("full"), F.struct(F.col("capacity") / F.col("weight"), name, "rate"))).over(family))
             .withColumn("budget", F.when(F.col("full"), F.col("capacity").cast("double")).otherwise(F.col("rest.rate") * F.col("weight")))
@@ -58,13 +58,17 @@ def plan_mix(sizes: DataFrame, levels: list[str], weights: dict[tuple[str, ...],
     key in the next epoch is no larger are taken once more; null if none).
     """
     leaves = settle(sizes.groupBy(*levels).agg(F.sum("tokens").alias("supply"), F.count(F.lit(1)).alias("docs")))
+    total = total_tokens if total_tokens is not None else leaves.agg(F.sum("supply")).first()[0] or 0
+    # what a category of weight 0 holds can't be drawn, so it is no capacity of the categories above it
+    drawable = leaves
+    for depth in range(1, len(levels) + 1):
+        drawable = with_weights(drawable, levels[:depth], weights or {}).where("weight > 0").drop("weight")
     budgets = None
     for depth in range(1, len(levels) + 1):
         path, parents = levels[:depth], levels[:depth - 1]
-        nodes = with_weights(leaves.groupBy(*path).agg((F.sum("supply") * max_epochs).alias("capacity")), path, weights or {})
+        nodes = with_weights(drawable.groupBy(*path).agg((F.sum("supply") * max_epochs).alias("capacity")), path, weights or {})
         if budgets is None:
-            supply = F.sum("capacity").over(Window.partitionBy(F.lit(0))) / max_epochs
-            nodes = nodes.withColumn("parent_budget", F.lit(float(total_tokens)) if total_tokens is not None else supply)
+            nodes = nodes.withColumn("parent_budget", F.lit(float(total)))
         else:
             nodes = nodes.join(budgets.withColumnRenamed("budget", "parent_budget"), parents)
         budgets = share_budget(nodes, parents, levels[depth - 1]).select(*path, "budget")

@@ -51,10 +51,14 @@ def category_levels() -> dict:
             "lang": F.col("lang"), "source": F.col("source")}
 
 
+#: Target weights of the mix: the first domain counts twice as much as others, the last one half, and English twice within each of the two.
+MIX_WEIGHTS = {("domain-0",): 2.0, ("domain-3",): 0.5, ("domain-0", "en"): 2.0, ("domain-3", "en"): 2.0}
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A training mix as large as the corpus, evenly weighted at each level, no document more than four times."""
+    """A training mix as large as the corpus, weighted by ``MIX_WEIGHTS``, no document more than four times."""
     docs = read_table(spark, sf_dir, "documents")
-    return mix_sources(docs, category_levels(), epoch_col="epoch")
+    return mix_sources(docs, category_levels(), weights=MIX_WEIGHTS, epoch_col="epoch")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

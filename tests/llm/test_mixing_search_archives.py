@@ -52,6 +52,30 @@ def test_budgets_flow_to_siblings_before_ancestors(spark):
         k: min(leaves[k], got[k]) for k in leaves}
 
 
+def test_weightless_categories_lose_no_budget(spark):
+    """What a category of weight 0 holds goes to its relatives, in the same branch first."""
+    rows = [(i, "w", "web" if i < 900 else "books", "en" if i < 600 or i >= 900 else "de") for i in range(1900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string")
+    levels = {"domain": F.col("domain"), "lang": F.col("lang")}
+    drawn = mixing.mix_sources(docs, levels, weights={("web", "en"): 0.0}, total_tokens=1600, max_epochs=1)
+    assert {tuple(r)[:2]: r["count"] for r in drawn.groupBy("domain", "lang").count().collect()} == {("web", "de"): 300, ("books", "en"): 1000}
+    drawn = mixing.mix_sources(docs, levels, weights={("web", "en"): 0.0}, total_tokens=1100, max_epochs=1)
+    assert {tuple(r)[:2]: r["count"] for r in drawn.groupBy("domain", "lang").count().collect()} == {("web", "de"): 300, ("books", "en"): 800}
+    assert mixing.mix_sources(docs, levels, weights={("web",): 0.0, ("books",): 0.0}).count() == 0
+
+
+def test_large_vectors_take_part(spark):
+    vectors = {0: [1.0, 2.0], 1: [3e9, 1.0], 2: [-4e9, 7.0], 3: [600_000.0, 0.5], 4: [1e200, 0.0], 5: [3.0, 3.0], 6: [3e9, 1.5]}
+    docs = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    scaled = {i: [int(256 * x) for x in v] for i, v in vectors.items()}
+    got = {}
+    for r in pivot_search.top_k(docs, docs.select("vec_id"), k=3).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for query, q in scaled.items():
+        scores = sorted(((-sum(a * b for a, b in zip(q, v)), i) for i, v in scaled.items() if i != query))[:3]
+        assert got[query] == [(i, max(-2**63, min(2**63 - 1, -s))) for s, i in scores]
+
+
 def test_mix_of_odd_rows(spark):
     rows = [(1, None, None, None, 1), (2, "", "en", "a", 1), (3, "x" * 9, "en", None, 1), (3, "x" * 9, "en", None, 1), (4, "a b c", "de", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, weight long")
