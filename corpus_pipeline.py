@@ -1,8 +1,8 @@
 """From raw documents to training tokens in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which is written and read again
-before the next one starts, so a failed run can go on from the last finished stage. All but the last
-return the columns of ``documents``.
+before the next one starts, so a failed run that has a name can go on from its last finished stage. All but
+the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from barcast.llm.line_dedup import drop_boilerplate
 from barcast.llm.mixing import mix_sources
 from barcast.llm.near_dedup import near_duplicates
 from barcast.session import checkpoint_root, read_table
+from barcast.sources.store import path_exists
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents until every domain, language and source fills its share; scarce ones repeat up to four times."""
-    return mix_sources(docs, queries.category_levels())
+    return mix_sources(docs, queries.category_levels(), weights=queries.MIX_WEIGHTS)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,12 +59,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; the stages' results stay in the shared folder."""
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table; the stages' results stay in the shared folder.
+
+    A run with a ``name`` skips the stages that an earlier run of that name finished.
+    """
+    folder = f"{checkpoint_root(spark)}/corpus-{name or uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}-{name}.parquet"
-        stage(spark, docs, sf_dir).write.parquet(path)
+    for number, (stage_name, stage) in enumerate(STAGES):
+        path = f"{folder}/{number}-{stage_name}.parquet"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
