@@ -61,9 +61,9 @@ def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scale_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cl = clean(spark, tables_dir)
-    s = SP.split_chrono(W.lookback_windows(cl, lookback=LOOKBACK, horizon=1), test_size=0.2)
-    return SC.fit_standard_windows(cl, s, lookback=LOOKBACK)
+    samples = F.col("n") - LOOKBACK
+    cl = clean(spark, tables_dir).where(samples >= 2).withColumn("n_train", W.chrono_cut(samples, 0.2).cast("bigint"))
+    return SC.fit_standard_series(cl, lookback=LOOKBACK)
 
 
 def scale_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,8 +179,8 @@ def prepare_dataset_to(spark: SparkSession, bars_path: str, dest: str, force: bo
                        params: dict | None = None) -> str:
     """Build (or reuse) the scaled one-step dataset under ``dest``; return its folder.
 
-    Writes ``samples``, ``scaler`` and, last, ``manifest`` (raw rows, samples
-    and cut per symbol). A later call with unchanged parameters and input
+    Writes ``series`` (the filled closes), from them ``samples`` and ``scaler`` and,
+    last, ``manifest`` (raw rows, samples and cut per symbol). A later call with unchanged parameters and input
     reuses the stored tables; the cache key hashes the parameters and the
     input files' names, sizes and times. Each build has a folder of its own,
     and the newest one with a manifest counts, so a forced rebuild that breaks
@@ -196,7 +196,8 @@ def prepare_dataset_to(spark: SparkSession, bars_path: str, dest: str, force: bo
     base = f"{builds}/build-{time.time_ns():020d}"
     cur = current_bars(spark.read.parquet(bars_path))
     raw_rows = cur.groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))
-    series = filled_close_series(cur)
+    filled_close_series(cur).write.mode("overwrite").parquet(f"{base}/series")
+    series = spark.read.parquet(f"{base}/series")
     scaled, scaler, cuts = prepare_samples(series, params["lookback"], params["test_size"])
     scaled.write.mode("overwrite").parquet(f"{base}/samples")
     scaler.write.mode("overwrite").parquet(f"{base}/scaler")
