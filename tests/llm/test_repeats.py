@@ -4,11 +4,12 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from barcast.llm import near_dedup, suffix_dedup
+from barcast.llm import line_dedup, near_dedup, suffix_dedup
 from barcast.llm.common import TableFolder
 from barcast.llm.components import connected_components
 from barcast.llm.exact_dedup import exact_dedup
@@ -145,6 +146,26 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 50 for i in [50, *range(100, 130)]}}
 
 
+@pytest.mark.parametrize("sent_lines", [1000, 0])
+def test_boilerplate_matches_brute_force(spark, monkeypatch, sent_lines):
+    monkeypatch.setattr(line_dedup, "SENT_LINES", sent_lines)
+    rng = random.Random(5)
+    rows = [(i % 290, rng.choice([None, "", "\n".join(rng.choice("abcdefghij") * rng.randint(1, 5) for _ in range(rng.randint(1, 9)))]),
+             rng.choice(["hot"] * 5 + ["b", "c", None]), i) for i in range(300)] + [(999, "word " * 200_000 + "\na", "hot", 1)]
+    pages, holders = Counter(r[2] for r in rows), Counter()
+    for _, text, site, _ in rows:
+        holders.update((site, line.strip(" ")) for line in {x.strip(" ") for x in (text or "").split("\n")})
+
+    def cleaned(text, site):
+        if text is None or site is None:
+            return text
+        return "\n".join(x for x in text.split("\n") if not x.strip(" ") or holders[site, x.strip(" ")] <= max(2, 0.1 * pages[site]))
+
+    got = Counter(map(tuple, drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()))
+    assert got == Counter((i, cleaned(text, site), site, n) for i, text, site, n in rows)
+    assert drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_boilerplate(spark):
     rows = [(i, f"Menu \nstory {i}\n\nend {i % 9}", "a", i) for i in range(100)]
     rows += [(200 + i, "Menu\nother", "b", 1) for i in range(5)] + [(300, "Menu", None, 1), (301, None, "a", 1)]
