@@ -79,7 +79,7 @@ def usual_notices() -> list[tuple[str, str]]:
         "This file is subject to the terms of the {}", "This project is licensed under the {} - see the LICENSE file for details")]
     notices += [(spdx, phrase.format(name)) for spdx, name in short for phrase in (
         "License: {}", "Licensed under {}", "Released under the {} license", "This project is licensed under the {} license")]
-    return notices + [
+    return notices + notices_of_two() + [
         ("Apache-2.0", "Apache License Version 2.0, January 2004"),
         ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'),
         ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -94,9 +94,26 @@ def usual_notices() -> list[tuple[str, str]]:
         ("Unlicense", "This is free and unencumbered software released into the public domain")]
 
 
+
+
+def notices_of_two() -> list[tuple[str, str]]:
+    """Notices that name two licences, to choose from (``OR``) or to keep both (``AND``), in the order of their identifiers."""
+    permissive = [("MIT", "MIT License"), ("Apache-2.0", "Apache License, Version 2.0"), ("BSD-3-Clause", "BSD 3-Clause License"), ("MPL-2.0", "Mozilla Public License, version 2.0")]
+    copyleft = [(f"{family}-{version}{ending}", f"GNU {name} Public License, version {version.removesuffix('.0')}{later}")
+                for family, name, version in (("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3.0"))
+                for ending, later in (("", ""), ("-or-later", " or later"))]
+    notices = [(f" {word} ".join(sorted((a, b))), phrase.format(a=a_name, b=b_name))
+               for i, (a, a_name) in enumerate(permissive) for b, b_name in permissive[i + 1:] + copyleft
+               for word, phrase in (("OR", "Licensed under the {a} or the {b}"), ("OR", "Licensed under either of {a} or {b} at your option"),
+                                    ("OR", "Dual licensed under the {a} or the {b}"), ("AND", "Licensed under the {a} and the {b}"))]
+    return notices + [("Apache-2.0 OR MIT", "Licensed under the Apache License, Version 2.0 <LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0> "
+                                            "or the MIT license <LICENSE-MIT or http://opensource.org/licenses/MIT>, at your option")]
+
+
 _BSD_TEXT = r"redistribution\ and\ use\ in\ source\ and\ binary\ forms"
 #: What tells licences apart, in texts reduced to lower-case words with single spaces.
 _TERMS = re.compile(rf"""
+    (?P<denied>\bnot\ (?:licen[cs]ed|released|covered|distributed|available|offered)\ under(?:\ \w+){{0,3}}) |
     (?P<lgpl>\b(?:lgpl|(?:lesser|library)\ (?:gpl|general\ public))) | (?P<agpl>\b(?:agpl|affero\ (?:gpl|general\ public)))
     | (?P<gpl>\b(?:gpl|general\ public\ licen[cs]e))
     | (?P<apache>\bapache\b) | (?P<mpl>\b(?:mpl\b|mozilla\ public)) | (?P<epl>\b(?:epl\b|eclipse\ public)) | (?P<boost>\bboost\ software\ licen[cs]e)
@@ -204,7 +221,8 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     ``found_in`` is ``notice`` for a file's own notice (SPDX tags, else the best match; ties go to the first in the
     file), ``directory`` for an inherited licence with the directory it comes from, or null if there is none.
-    A notice that leaves out the version of a licence with several versions does not count.
+    A notice that leaves out the version of a licence with several versions does not count, nor does one that
+    says a file is not under a licence. Notices of two usual licences give both, joined by ``OR`` or ``AND``.
     Of several licence files in a directory, the best match counts. Null and empty texts have no notice,
     null paths no directory. Repeated rows are each reported; other columns are ignored.
     """

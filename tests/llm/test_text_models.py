@@ -104,7 +104,18 @@ modification, are permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice."""
 
 
+RUST_HEADER = """// Licensed under the Apache License, Version 2.0 <LICENSE-APACHE or
+// http://www.apache.org/licenses/LICENSE-2.0> or the MIT license
+// <LICENSE-MIT or http://opensource.org/licenses/MIT>, at your
+// option."""
+
+
 @pytest.mark.parametrize("text, expected", [
+    (RUST_HEADER, "Apache-2.0 OR MIT"), (RUST_HEADER + " This file may not be copied, modified, or distributed\n// except according to those terms.", "Apache-2.0 OR MIT"),
+    ("Licensed under the Apache License, Version 2.0 or the MIT license", "Apache-2.0 OR MIT"),
+    ("Licensed under the MIT License and the\nBSD 3-Clause License.", "BSD-3-Clause AND MIT"),
+    ("Licensed under the MIT License or the GNU General Public License, version 2 or later", "GPL-2.0-or-later OR MIT"),
+    ("This file is not licensed under the MIT License.", None), ("This file is not licensed\nunder the MIT License.", None),
     ("GNU General Public License, version 2", "GPL-2.0"), ("CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Licensed under the GNU General Public License", None),
     (GPL_HEADER, "GPL-3.0-or-later"), (GPL_HEADER.replace("version 3", "version 2"), "GPL-2.0-or-later"),
     (GPL_HEADER.replace("GNU General", "GNU Affero\n# General"), "AGPL-3.0-or-later"),
