@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from barcast.llm.common import settle, text_or_empty
 
 FRAME_BYTES, ARCHIVE_BYTES = 1 << 20, 1 << 28
+#: Record bytes that one task reads back.
+TASK_BYTES = 1 << 26
 #: Payloads shorter than this are always stored in full.
 SHORTEST_REVISIT = 100
 #: Magic numbers and layout of the seekable format.
@@ -156,7 +158,9 @@ def read_archives(index: DataFrame, folder: str, id_col: str = "page_id") -> Dat
     from the bytes read; a revisit has no payload and gives what its headers say.
     """
     kind = index.schema[id_col].dataType.simpleString()
-    ordered = index.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "offset")
+    # the index is small, the records are not: deal them by their own size
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-(index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES))
+    ordered = index.repartition(tasks, "archive", "frame").sortWithinPartitions("archive", "frame", "offset")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = pyarrow.fs.FileSystem.from_uri(folder)
