@@ -3,8 +3,8 @@
 Features (close, ret1, sma5, sma10, sentiment) are min-max scaled per symbol
 with bounds from that symbol's train rows only; one MLlib classifier, a
 logistic regression or a network with hidden layers, is fitted on all
-symbols' train rows. MLlib trains on the executors with tree-aggregated
-gradients, so the training set never passes through the driver.
+symbols' train rows. Both train on the executors with summed gradients, so
+the training set never passes through the driver.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barcast.models import pooled_network
 from barcast.operators import evaluation as EV
 from barcast.operators import features as FT
 from barcast.operators import scaling as SC
@@ -62,11 +64,17 @@ def scaled_features(features: DataFrame, dest: str, test_size: float) -> DataFra
 
 def fit_classifier(scaled: DataFrame, inputs: list[str], max_iter: int = 100, hidden: tuple[int, ...] = ()) -> PipelineModel:
     """A logistic regression on the train rows of all symbols, or a network if ``hidden`` names layer sizes."""
-    columns = {"featuresCol": "features", "labelCol": "label", "maxIter": max_iter}
-    classifier = (MultilayerPerceptronClassifier(layers=[len(inputs), *hidden, 2], seed=7, **columns) if hidden
-                  else LogisticRegression(**columns))
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), classifier])
-    return pipe.fit(scaled.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double")))
+    train = scaled.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
+    assembler, columns = VectorAssembler(inputCols=inputs, outputCol="features"), {"featuresCol": "features", "labelCol": "label"}
+    if not hidden:
+        return Pipeline(stages=[assembler, LogisticRegression(maxIter=max_iter, **columns)]).fit(train)
+    # MLlib draws the first weights and holds the trained ones; without iterations it needs just one row for that
+    sizes = [len(inputs), *hidden, 2]
+    row = scaled.sparkSession.createDataFrame([(0.0,) * (len(inputs) + 1)], ", ".join(f"{c} double" for c in [*inputs, "label"]))
+    network = MultilayerPerceptronClassifier(layers=sizes, seed=7, maxIter=0, **columns)
+    start = Pipeline(stages=[assembler, network]).fit(row).stages[-1].weights.toArray()
+    weights = pooled_network.train(train, inputs, "label", sizes, start, max_iter)
+    return Pipeline(stages=[assembler, network.setInitialWeights(Vectors.dense(weights))]).fit(row)
 
 
 def predict_test(model: PipelineModel, scaled: DataFrame) -> DataFrame:
