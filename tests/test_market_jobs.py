@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from barcast.operators.adjust import adjust_bars
 from barcast.operators.strategy import signal_returns
@@ -13,7 +14,7 @@ from barcast.operators.ticks import resample_ticks
 from barcast.plans import forecasting, one_step, samples, updates
 from barcast.plans.direction import ablate_direction
 from barcast.plans.pooled import pooled_backtest_of
-from helpers import bars_df, bars_rows, day
+from helpers import bars_df, bars_rows, clean_of, day
 
 
 def test_adjusted_prices_take_the_nearest_factor(spark):
@@ -73,6 +74,19 @@ def test_pooled_forecaster_reads_train_samples_only(spark, scratch):
     assert other["A"].own_rmse == pytest.approx(got["A"].own_rmse)
 
 
+def test_pooled_forecaster_is_fitted_without_storing_samples(spark, scratch):
+    rng = np.random.default_rng(3)
+    cl = clean_of(spark, {s: (50 * (k + 1) + rng.normal(size=110).cumsum()).tolist() for k, s in enumerate("AB")})
+
+    def run(name, learner=None):
+        rows = pooled_backtest_of(cl, f"{scratch}/{name}", learner, cutoff=str(day(84).date())).orderBy("symbol").collect()
+        return [(r.n_train, r.n_test, r.pooled_rmse, r.own_rmse, r.naive_rmse) for r in rows]
+    got = run("sums")
+    assert os.path.isdir(f"{scratch}/sums/pooled_model") and not os.path.exists(f"{scratch}/sums/samples")
+    # the same forecaster as a regressor that reads every sample as a row
+    assert np.allclose(got, run("rows", LinearRegression(regParam=1e-6, solver="normal")), rtol=1e-6)
+
+
 def test_ablation_finds_the_useful_input(spark, scratch):
     rng = np.random.default_rng(5)
     rows = []
